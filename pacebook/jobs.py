@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pacebook.operators import (
-    aggregates, analysis, approximate, cleaning, profiling, qualification, quality, reports,
-    staging,
+    aggregates, analysis, approximate, cleaning, modeling, profiling, qualification, quality,
+    reports, staging,
 )
 from pacebook.plans.curated import curate
 from pacebook.rules import DEFAULT_RULES
@@ -295,3 +295,45 @@ def approx_median_finish_by_race(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_distinct_athletes_by_race_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate.approx_distinct_athletes(clean_results(spark, base_dir))
+
+
+# Qualification model ----------------------------------------------------------------------
+
+def glm_design(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_design(_cells(spark, base_dir))
+
+
+def _model(spark: SparkSession, base_dir: str, with_race: bool = False):
+    return modeling.fit_qualification_model(_cells(spark, base_dir), with_race)
+
+
+def glm_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_coefficients(spark, _model(spark, base_dir))
+
+
+def glm_fit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_fit_stats(spark, _model(spark, base_dir))
+
+
+def glm_with_race_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_coefficients(spark, _model(spark, base_dir, with_race=True))
+
+
+def glm_likelihood_ratio_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_likelihood_ratio_tests(spark, _model(spark, base_dir))
+
+
+def glm_predicted_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_predicted_rates(_model(spark, base_dir))
+
+
+def glm_pearson_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_pearson_residuals(_model(spark, base_dir))
+
+
+def era_odds_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.era_odds_ratio(glm_design(spark, base_dir))
+
+
+def glm_per_race(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.glm_per_race(glm_design(spark, base_dir))
