@@ -14,9 +14,14 @@ from pacebook.operators import (
     aggregates, analysis, approximate, cleaning, modeling, profiling, qualification, quality,
     reports, staging,
 )
+from pacebook.plans import analytics as analytics_plan
+from pacebook.plans import curated as curated_plan
+from pacebook.plans import refresh as refresh_plan
 from pacebook.plans.curated import curate
+from pacebook import schemas
 from pacebook.rules import DEFAULT_RULES
-from pacebook.sources.tables import read_raw_tables, read_source
+from pacebook.streaming import results as results_stream
+from pacebook.sources.tables import new_run_dir, read_raw_tables, read_source
 
 
 def _curated(spark: SparkSession, base_dir: str):
@@ -337,3 +342,95 @@ def era_odds_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def glm_per_race(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.glm_per_race(glm_design(spark, base_dir))
+
+
+# Pipelines that write tables ------------------------------------------------------------
+
+def build_curated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every curated table under a fresh run folder; return the qualified results."""
+    run = curated_plan.build_curated(spark, read_raw_tables(spark, base_dir),
+                                     new_run_dir(spark, "build_curated"))
+    return run.tables.qualified_results
+
+
+def build_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write aggregates, reports and model tables from the judged results; return the cells."""
+    tables = analytics_plan.build_analytics(spark, qualified_results(spark, base_dir),
+                                            new_run_dir(spark, "build_analytics"))
+    return tables["qualifier_cells"]
+
+
+def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curation then analytics; one row per written table with its row count."""
+    return refresh_plan.daily_refresh(spark, read_raw_tables(spark, base_dir),
+                                      new_run_dir(spark, "daily_refresh"))
+
+
+# Streams ----------------------------------------------------------------------------------
+# Each job streams runner_results out of the input folder with an available-now trigger,
+# into a fresh run folder, and returns the final sink table.
+
+RESULTS_FILE = "runner_results.parquet"
+
+
+def _batch_fences(spark: SparkSession, base_dir: str) -> tuple[float, float]:
+    row = cleaning.finish_fences(_distinct_parsed(spark, base_dir)).first()
+    if row is None:
+        return 0.0, 0.0
+    return row["lower_fence"], row["upper_fence"]
+
+
+def _judged_stream(spark: SparkSession, base_dir: str):
+    lower, upper = _batch_fences(spark, base_dir)
+    return results_stream.judged_stream(
+        results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+        clean_races(spark, base_dir), clean_standards(spark, base_dir), lower, upper)
+
+
+def stream_ingest_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_ingest_results")
+    q = results_stream.start_ingest(results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+                                    f"{run}/staged", f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/staged").select(*results_stream.LANDED_COLUMNS)
+
+
+def stream_qualified_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_qualified_results")
+    q = results_stream.start_judging(_judged_stream(spark, base_dir), f"{run}/qualified",
+                                     f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(schemas.QUALIFIED_RESULTS).parquet(f"{run}/qualified")
+
+
+def stream_qualifiers_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_qualifiers_by_year")
+    q = results_stream.start_running_counts(_judged_stream(spark, base_dir), f"{run}/by_year",
+                                            f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/by_year").orderBy("year", "new_standard")
+
+
+def stream_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days closed by the stream's watermark, plus the still-open days counted in batch."""
+    from pyspark.sql import functions as F
+    run = new_run_dir(spark, "stream_arrivals_by_day")
+    q = results_stream.start_arrival_counts(
+        results_stream.landed_results(spark, base_dir, RESULTS_FILE), f"{run}/arrivals",
+        f"{run}/checkpoint")
+    q.awaitTermination()
+    closed = spark.read.parquet(f"{run}/arrivals").select("arrival_date", "race", "landed", "result_ids")
+    last_closed = closed.agg(F.max("arrival_date")).first()[0]
+    open_days = results_stream.open_day_counts(read_source(spark, base_dir, "runner_results"),
+                                               last_closed)
+    return closed.unionByName(open_days)
+
+
+def stream_late_result_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_late_result_alerts")
+    alerts = results_stream.late_alerts(results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+                                        clean_races(spark, base_dir))
+    q = results_stream.start_late_alerts(alerts, f"{run}/alerts", f"{run}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/alerts").select("result_id", "race", "year", "race_date",
+                                                      "ingested_at", "lag_days")

@@ -87,10 +87,15 @@ def build_curated(spark: SparkSession, raw: RawTables, root: str,
     # Results cleaning, with the row counts after each step observed during the write.
     distinct = cleaning.distinct_rows(staged_results).checkpoint(eager=True)
     parsed = cleaning.parse_result_numbers(cleaning.require_age_group(distinct))
-    fences = cleaning.finish_fences(parsed, rules)
-    fence_row = fences.collect()
+    # One row of quartiles and fences; applied as literals so the filter needs no subquery.
+    fence_row = cleaning.finish_fences(parsed, rules).collect()
+    if fence_row:
+        lower, upper = fence_row[0]["lower_fence"], fence_row[0]["upper_fence"]
+        fenced = parsed.where((F.col("finish") > F.lit(lower)) & (F.col("finish") < F.lit(upper)))
+    else:
+        fenced = parsed.where(F.lit(False))
     inside_obs, floor_obs, gender_obs = Observation("inside"), Observation("floor"), Observation("gender")
-    inside = cleaning.inside_fences(parsed, fences).observe(inside_obs, F.count(F.lit(1)).alias("n"))
+    inside = fenced.observe(inside_obs, F.count(F.lit(1)).alias("n"))
     floored = inside.where(F.col("finish") >= F.lit(rules.floor_seconds)).observe(
         floor_obs, F.count(F.lit(1)).alias("n"))
     kept = floored.where(F.col("gender").isin(*rules.valid_genders)).observe(

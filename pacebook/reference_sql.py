@@ -393,3 +393,19 @@ FROM (SELECT gender, age_group,
         CAST(coalesce(sum(qualified_runners) FILTER (WHERE NOT new_standard), 0) AS BIGINT) AS c,
         CAST(coalesce(sum(total_runners - qualified_runners) FILTER (WHERE NOT new_standard), 0) AS BIGINT) AS d
       FROM cells WHERE new_standard IS NOT NULL GROUP BY GROUPING SETS ((gender, age_group), ())) t""")
+STAGED_LANDINGS = _q(
+    "SELECT s.*, r.source_file, r.ingested_at FROM runner_results r, LATERAL (SELECT "
+    + ", ".join(["r.result_id", "r.athlete_id"] + [f"{_trim('r.' + c)} AS {c}" for c in _RESULT_TEXT])
+    + ") s")
+ARRIVALS_PER_DAY = _q(f"""
+SELECT CAST(ingested_at AS DATE) AS arrival_date, {_trim('race')} AS race, CAST(count(*) AS BIGINT) AS landed,
+       CAST(count(DISTINCT result_id) AS BIGINT) AS result_ids
+FROM runner_results GROUP BY 1, 2""")
+LATE_ALERTS = _q("""
+SELECT r.result_id, r.race, r.year, e.race_date, r.ingested_at,
+       CAST(date_diff('day', e.race_date, CAST(r.ingested_at AS DATE)) AS INTEGER) AS lag_days
+FROM (SELECT result_id, """ + _trim("race") + " AS race, " + _int("year") + """ AS year, ingested_at FROM runner_results) r
+JOIN (SELECT race, year, min(""" + _date("race_date") + """) AS race_date FROM clean_races
+      GROUP BY race, year HAVING min(""" + _date("race_date") + """) IS NOT NULL) e
+  ON r.race = e.race AND r.year = e.year
+WHERE date_diff('day', e.race_date, CAST(r.ingested_at AS DATE)) > 30""")

@@ -60,6 +60,13 @@ CASES = {
     "preview_stage": ref.PREVIEW,
     "glm_design": ref.GLM_DESIGN_CELLS,
     "era_odds_ratio": ref.ERA_ODDS_RATIOS,
+    "build_curated": ref.JUDGED_RESULTS,
+    "build_analytics": ref.CELLS,
+    "stream_ingest_results": ref.STAGED_LANDINGS,
+    "stream_qualified_results": ref.JUDGED_RESULTS,
+    "stream_qualifiers_by_year": ref.COUNTS_BY_YEAR,
+    "stream_arrivals_by_day": ref.ARRIVALS_PER_DAY,
+    "stream_late_result_alerts": ref.LATE_ALERTS,
 }
 
 
