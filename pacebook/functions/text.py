@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (spaces, tabs, line breaks).
-_EDGE_SPACE = r"\A\s+|\s+\z"
+# White space stripped from both ends of text: space, tab, line feed, vertical tab, form
+# feed and carriage return.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 # Optional sign, then digits with an optional fraction, or a bare fraction ('.5', '.').
 LENIENT_INT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d*)$"
+# The same number with optional surrounding white space, captured as one token.
+LENIENT_INT_TOKEN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d*))\s*$"
 
 # Year-month-day with a four-digit year and one- or two-digit month and day, optionally
 # followed by a space or 'T' and a time; 'YYYY' and 'YYYY-MM' mean the first day.
@@ -26,20 +29,23 @@ def _col(c: Column | str) -> Column:
 
 def trim_blank(c: Column | str) -> Column:
     """Strip surrounding white space and turn empty text into NULL; inner text is kept."""
-    return F.nullif(F.regexp_replace(_col(c), _EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(F.btrim(_col(c), F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Parse text as an int the way a non-ANSI cast does.
 
-    The text is trimmed; a sign, digits and an optional fraction give the integer part,
-    truncated toward zero ('12.9' -> 12, '-12.9' -> -12, '.5' -> 0). Anything else, and
-    values outside the 32-bit range, give NULL.
+    Surrounding white space is ignored; a sign, digits and an optional fraction give the
+    integer part, truncated toward zero ('12.9' -> 12, '-12.9' -> -12, '.5' -> 0).
+    Anything else, and values outside the 32-bit range, give NULL.
     """
-    t = trim_blank(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    whole = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
-    return F.when(t.rlike(LENIENT_INT_PATTERN), F.concat(sign, F.lit("0"), whole).try_cast("int"))
+    text = _col(c)
+    token = F.regexp_extract(text, LENIENT_INT_TOKEN, 1)
+    sign = F.regexp_extract(token, r"^[+-]?", 0)
+    whole = F.regexp_extract(token, r"^[+-]?(\d*)", 1)
+    slow = F.when(token != "", F.concat(sign, F.lit("0"), whole).try_cast("int"))
+    # Plain integers, the bulk of the data, parse without any regular expression.
+    return F.coalesce(text.try_cast("int"), slow)
 
 
 def lenient_date(c: Column | str) -> Column:

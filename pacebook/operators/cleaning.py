@@ -9,8 +9,6 @@ filters, so rows those later filters reject still move the fences.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,11 +74,16 @@ def approx_finish_fences(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return fence_frame(values, q[0], q[1], rules)
 
 
+def fence_values(fences: DataFrame) -> tuple[Column, Column]:
+    """Both fences from one scalar subquery (a struct), so the quartiles run once."""
+    pair = fences.select(F.struct("lower_fence", "upper_fence")).scalar()
+    return pair.getField("lower_fence"), pair.getField("upper_fence")
+
+
 def inside_fences(parsed: DataFrame, fences: DataFrame) -> DataFrame:
-    """Keep rows strictly between the fences; the fences enter as scalar subqueries, so a
-    NULL finish, or no fences at all, drops the row."""
-    lower = fences.select("lower_fence").scalar()
-    upper = fences.select("upper_fence").scalar()
+    """Keep rows strictly between the fences; a NULL finish, or no fences at all (an empty
+    input), drops the row."""
+    lower, upper = fence_values(fences)
     return parsed.where((F.col("finish") > lower) & (F.col("finish") < upper))
 
 
@@ -137,12 +140,6 @@ def clean_standards(staged_standards: DataFrame) -> DataFrame:
         lenient_int("limit_2026").alias("limit_2026"))
 
 
-def share_condition(rank: Column, total: Column, share: float) -> Column:
-    """``rank >= share * total`` in exact integer arithmetic."""
-    frac = Fraction(share).limit_denominator(1_000_000)
-    return rank * F.lit(frac.denominator) >= total * F.lit(frac.numerator)
-
-
 def quarantine(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every staged row that cleaning removes, once, with the first rule it failed.
 
@@ -159,9 +156,7 @@ def quarantine(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     distinct_staged = counted.drop("_copies")
     parsed = parse_result_numbers(require_age_group(distinct_staged))
-    fences = finish_fences(parsed, rules)
-    lower = fences.select("lower_fence").scalar()
-    upper = fences.select("upper_fence").scalar()
+    lower, upper = fence_values(finish_fences(parsed, rules))
     finish = lenient_int("finish")
     reason = (
         F.when(F.col("age_group").isNull(), F.lit("no_age_group"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from pacebook.functions.text import lenient_date, lenient_int, trim_blank
+from pacebook.operators.cleaning import fence_values
 
 
 def _unpivot_counts(one_row: DataFrame, names: list[str], value: str) -> DataFrame:
@@ -89,8 +90,7 @@ def outlier_counts(parsed: DataFrame, fences: DataFrame) -> DataFrame:
     ``parsed`` holds the rows the fences were computed over (NULL finishes included).
     All zeros when there are no fences.
     """
-    lower = fences.select("lower_fence").scalar()
-    upper = fences.select("upper_fence").scalar()
+    lower, upper = fence_values(fences)
     f = F.col("finish")
     return parsed.agg(
         F.count_if(f < lower).alias("below"),
