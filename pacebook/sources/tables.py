@@ -107,7 +107,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not is_committed(spark, path):
         raise FileNotFoundError(f"{path} holds no completely written table")
-    return spark.read.schema(schema).parquet(path)
+    # Partition columns come back last; restore the declared column order.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def work_root(spark: SparkSession) -> str:
