@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from pacebook.rules import DEFAULT_RULES, Rules
 
 
-def _accuracy(rules: Rules) -> int:
-    return int(round(1.0 / rules.sketch_rank_error))
+def sketch_accuracy(rules: Rules) -> int:
+    """Sketch accuracy parameter for the stated rank error.
+
+    Spark's sketch can overshoot its nominal error on small groups, so it runs ten times
+    tighter than the stated error; memory still grows only with 1/error, not with rows.
+    """
+    return int(round(10.0 / rules.sketch_rank_error))
 
 
 def approx_margin_percentiles(margins: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sketch median and 90th percentile of qualifiers' margins per year and era."""
-    q = F.percentile_approx("margin_seconds", [0.5, 0.9], _accuracy(rules))
+    q = F.percentile_approx("margin_seconds", [0.5, 0.9], sketch_accuracy(rules))
     return (margins.where(F.col("qualified")).groupBy("year", "new_standard")
             .agg(F.count(F.lit(1)).alias("qualifiers"), q.alias("_q"))
             .select("year", "new_standard", "qualifiers",
@@ -30,7 +35,7 @@ def approx_median_finish_by_race(clean: DataFrame, rules: Rules = DEFAULT_RULES)
     """Exact finish count and sketch median finish of every race over all years."""
     return (clean.groupBy("race").agg(
                 F.count(F.lit(1)).alias("finishes"),
-                F.percentile_approx("finish", 0.5, _accuracy(rules)).cast("int").alias("median_finish"))
+                F.percentile_approx("finish", 0.5, sketch_accuracy(rules)).cast("int").alias("median_finish"))
             .orderBy("race"))
 
 

@@ -67,8 +67,9 @@ def finish_fences(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def approx_finish_fences(parsed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Quartiles from Spark's Greenwald-Khanna sketch within ``rules.sketch_rank_error``."""
-    accuracy = int(round(1.0 / rules.sketch_rank_error))
+    """Quartiles from Spark's Greenwald-Khanna sketch within ``rules.sketch_rank_error``
+    (run ten times tighter, as Spark's sketch can overshoot its nominal error)."""
+    accuracy = int(round(10.0 / rules.sketch_rank_error))
     values = parsed.select("finish").where(F.col("finish").isNotNull())
     q = F.percentile_approx("finish", [rules.lower_quantile, rules.upper_quantile], accuracy)
     return fence_frame(values, q[0], q[1], rules)

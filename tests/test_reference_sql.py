@@ -60,6 +60,7 @@ CASES = {
     "preview_stage": ref.PREVIEW,
     "glm_design": ref.GLM_DESIGN_CELLS,
     "era_odds_ratio": ref.ERA_ODDS_RATIOS,
+    "latest_result_versions": ref.NEWEST_RESULT_VERSIONS,
     "build_curated": ref.JUDGED_RESULTS,
     "build_analytics": ref.CELLS,
     "stream_ingest_results": ref.STAGED_LANDINGS,
