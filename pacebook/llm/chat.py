@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacebook.llm.groups import whole_groups
 from pacebook.llm.words import text_bytes
 
 START, BREAK, END = b"<|im_start|>", b"\n", b"<|im_end|>\n"
@@ -104,31 +105,12 @@ def formatted_conversations(
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # of a conversation that the next batch may go on with
-
-        def joined() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            columns = [c.combine_chunks() for c in table.columns]
-            yield _assemble(columns[0], columns[1], columns[2], columns[3].to_numpy(zero_copy_only=False))
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            last = batch.column("id")[-1]
-            if waiting and waiting[-1].column("id")[-1] != last or batch.column("id")[0] != last:
-                ids = batch.column("id")
-                k = batch.num_rows - 1
-                while k > 0 and ids[k - 1].as_py() == last.as_py():
-                    k -= 1
-                waiting.append(batch.slice(0, k))
-                yield from joined()
-                waiting = [batch.slice(k)]
-            else:
-                waiting.append(batch)
-        if waiting:
-            yield from joined()
+        for batch in whole_groups(batches, "group"):
+            _, ids, roles, texts, masked = batch.columns
+            yield _assemble(ids, roles, texts, masked.to_numpy(zero_copy_only=False))
 
     return (
-        rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text").select("id", "role", "text", "masked")
+        rows.repartition("id").sortWithinPartitions("id", "turn", "role", "text")
+        .select(F.coalesce("id", F.lit(-(2**63))).alias("group"), "id", "role", "text", "masked")
         .mapInArrow(assemble, "conv_id long, formatted string, loss_starts array<long>, loss_ends array<long>")
     )

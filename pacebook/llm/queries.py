@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from pacebook.llm.chat import formatted_conversations, read_masked, read_turns
 from pacebook.llm.decontamination import contained_items
+from pacebook.llm.embeddings import near_duplicate_vectors
 from pacebook.llm.language import language_prototypes, predicted_languages
 from pacebook.llm.packing import packed
+from pacebook.llm.personal import KINDS, personal_spans, span_list
 from pacebook.llm.quality import fitted_quality, scored_quality
+from pacebook.llm.similarity import similar_texts
 from pacebook.llm.tables import corpus_table
 from pacebook.llm.tokens import token_pieces
 from pacebook.llm.urls import Rule, judged_urls
@@ -76,7 +79,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
-def _packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def packed_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Where each text lies in sequences of 2048 tokens; TOKENIZER_DIR names the default tokenizer's folder."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, tokenizer, capacity=2048)
     return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048).select(
@@ -86,4 +90,24 @@ def _packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2048 tokens."""
-    return _packed_documents(corpus_table(spark, folder, "documents"))
+    return packed_texts(corpus_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and positions."""
+    spans = personal_spans(corpus_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return spans.select(
+        "doc_id", *counts, F.sha2(span_list(F.col("known")), 256).alias("base_sha256"),
+        span_list(F.array_sort(F.concat("known", "learned"))).alias("spans"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of one label, and which of them to keep."""
+    return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"))
+
+
+def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are near copies of each other by the words they share."""
+    return similar_texts(corpus_table(spark, folder, "documents"))
