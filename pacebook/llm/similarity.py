@@ -275,8 +275,8 @@ def similar_texts(
 
     # First every set is compared with one that shares the most subsets with it.
     least = subsets.groupBy("subset").agg(F.min("key").alias("centre"))
-    votes = subsets.join(least, "subset").where("key <> centre").groupBy("key", "centre").agg(F.sum("weight").alias("weight"))
-    best = votes.groupBy("key").agg(F.max_by("centre", F.struct("weight", "centre")).alias("a")).select("a", F.col("key").alias("b"))
+    votes = subsets.join(least, "subset").where("key <> centre").groupBy("key", "centre").agg(F.sum("weight").alias("weight"), F.min("spare").alias("spare"))
+    best = votes.where("2 * weight > spare").groupBy("key").agg(F.max_by("centre", F.struct("weight", "centre")).alias("a")).select("a", F.col("key").alias("b"))
     links = kept(_verified(texts, best, members, words, percent))
     components = connected_components(links)
 
@@ -284,19 +284,20 @@ def similar_texts(
     placed = subsets.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = placed.groupBy("subset").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("subset")
     placed = placed.join(mixed, "subset").join(sizes, "key")
-    in_frequent = subsets.where(F.col("size") > frequent).groupBy("key").agg(F.sum("weight").alias("lost"), F.min("spare").alias("spare"))
-    lacking = in_frequent.where("lost > spare").select("key")
-    rare = placed.where(F.col("size") <= frequent)
-    common = placed.where(F.col("size") > frequent).join(lacking, "key", "left_semi")
-    open_pairs = []
-    for part in (rare, common):
-        part = kept(part.select("subset", "key", "component", "n", "weight", "spare"))
-        one, other = (part.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "n", "spare", "weight")]) for k in (1, 2))
-        open_pairs.append(one.join(other, "subset").where(
-            (F.col("key_1") < F.col("key_2")) & (F.col("component_1") != F.col("component_2"))
-            & (F.least("n_1", "n_2") * 100 >= F.greatest("n_1", "n_2") * percent)
-        ).select(F.col("key_1").alias("a"), F.col("key_2").alias("b")))
-    rest = open_pairs[0].unionAll(open_pairs[1]).distinct()
+    in_frequent = subsets.where(F.col("size") > frequent).groupBy("key").agg(F.sum("weight").alias("lost"))
+    placed = placed.join(in_frequent, "key", "left").withColumn("lost", F.coalesce("lost", F.lit(0))).withColumn("lacking", F.col("lost") > F.col("spare"))
+    compared = kept(placed.where((F.col("size") <= frequent) | F.col("lacking")).select("subset", "key", "component", "n", "weight", "spare", "lost", "lacking"))
+    one, other = (compared.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in compared.columns[1:]]) for k in (1, 2))
+    met = one.join(other, "subset").where(
+        (F.col("key_1") < F.col("key_2")) & (F.col("component_1") != F.col("component_2"))
+        & (F.least("n_1", "n_2") * 100 >= F.greatest("n_1", "n_2") * percent)
+    ).groupBy("key_1", "key_2").agg(F.sum("weight_1").alias("met"), *[F.first(f"{c}_{k}").alias(f"{c}_{k}") for c in ("spare", "lost", "lacking") for k in (1, 2)])
+    # Similar sets have a subset in common for each difference that was covered beyond need. Those
+    # in frequent subsets were counted only if both sets lack rarer ones.
+    enough = [
+        F.col("met") > F.col(f"spare_{k}") - F.when(F.col("lacking_1") & F.col("lacking_2"), 0).otherwise(F.col(f"lost_{k}")) for k in (1, 2)
+    ]
+    rest = met.where(enough[0] & enough[1]).select(F.col("key_1").alias("a"), F.col("key_2").alias("b"))
     links = links.unionAll(_verified(texts, rest, members, words, percent))
     components = kept(connected_components(links).withColumnRenamed("node", "key"))
 
