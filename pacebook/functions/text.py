@@ -20,7 +20,7 @@ LENIENT_INT_TOKEN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d*))\s*$"
 
 # Year-month-day with a four-digit year and one- or two-digit month and day, optionally
 # followed by a space or 'T' and a time; 'YYYY' and 'YYYY-MM' mean the first day.
-LENIENT_DATE_PATTERN = r"^(\d{4})(-(\d{1,2})(-(\d{1,2})([ T].*)?)?)?$"
+LENIENT_DATE_PATTERN = r"^(\d{4})(-(\d{1,2})(-(\d{1,2})([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}:?\d{2})?)?)?)?$"
 
 
 def _col(c: Column | str) -> Column:

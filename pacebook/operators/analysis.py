@@ -27,7 +27,8 @@ def race_rate_rank_by_year(rates_by_edition: DataFrame, k: int = 5,
 
 def race_rate_year_over_year(rates_by_edition: DataFrame) -> DataFrame:
     """Each edition's rate against the race's previous edition present in the data."""
-    w = Window.partitionBy("race").orderBy("year")
+    # A row without a readable year is no previous edition of any other.
+    w = Window.partitionBy("race", F.col("year").isNull()).orderBy("year")
     prev_year = F.lag("year").over(w)
     prev_rate = F.lag("rate").over(w)
     return (rates_by_edition.select("race", "year", "rate", prev_year.alias("previous_year"),

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
     BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
+from pacebook.sources.tables import work_root
 from pacebook.functions.statistics import Z_95, aliased_terms, chi2_upper_p, normal_two_sided_p
 
 COEFFICIENT_SCHEMA = StructType([
@@ -125,7 +126,21 @@ def gram_matrix(design: DataFrame, levels: dict[str, list[str]], terms: list[Ter
     g = np.zeros((len(terms), len(terms)))
     for r in pairs.collect():
         g[r["i"], r["j"]] = r["s"]
-    return g
+    return centred_year(g, [t.name for t in terms])
+
+
+def centred_year(gram: np.ndarray, names: list[str]) -> np.ndarray:
+    """The Gram matrix with years counted from near their mean.
+
+    All sums are whole numbers, so the shift is exact; with calendar years as they are, a term
+    that follows the year drowns in rounding.
+    """
+    if not {"intercept", "year"} <= set(names) or not gram[0, 0]:
+        return gram
+    i, j = names.index("intercept"), names.index("year")
+    shift = np.eye(len(names))
+    shift[i, j] = -round(gram[i, j] / gram[i, i])
+    return shift.T @ gram @ shift
 
 
 def check_finite_maximum(design: DataFrame, factors: tuple[str, ...]) -> None:
@@ -217,6 +232,7 @@ class QualificationModel:
 
 def fit_qualification_model(cells: DataFrame, with_race: bool = False) -> QualificationModel:
     """Checkpoint the design, flag aliased terms, check for a finite maximum and fit."""
+    work_root(cells.sparkSession)
     design = glm_design(cells).checkpoint(eager=True)
     levels = factor_levels(design, CATEGORICAL)
     terms = model_terms(levels, with_race)
@@ -343,9 +359,12 @@ def era_odds_ratio(design: DataFrame) -> DataFrame:
 PER_RACE_SCHEMA = StructType([StructField("race", StringType())] + list(COEFFICIENT_SCHEMA.fields))
 
 
-def _irls(x: np.ndarray, k: np.ndarray, n: np.ndarray, max_iter: int = MAX_ITERATIONS,
+def _irls(x: np.ndarray, k: np.ndarray, n: np.ndarray, max_iter: int = 200,
           tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray] | None:
-    """Newton / IRLS fit of a weighted binomial logit; None when it does not converge."""
+    """Newton / IRLS fit of a weighted binomial logit: estimates and their covariance.
+
+    None when fitted probabilities run to 0 or 1, so that no finite maximum exists. A fit that
+    neither settles nor does so raises :class:`NotConverged`."""
     mu = (k + 0.5) / (n + 1.0)
     eta = np.log(mu / (1.0 - mu))
     dev_old = None
@@ -364,9 +383,9 @@ def _irls(x: np.ndarray, k: np.ndarray, n: np.ndarray, max_iter: int = MAX_ITERA
         if dev_old is not None and abs(dev - dev_old) / (abs(dev) + 0.1) < tol:
             w = n * mu * (1.0 - mu)
             cov = np.linalg.inv(x.T @ (w[:, None] * x))
-            return beta, np.sqrt(np.diag(cov))
+            return beta, cov
         dev_old = dev
-    return None
+    raise NotConverged(f"the fit of one race did not converge in {max_iter} iterations")
 
 
 def _race_model(cells: pd.DataFrame) -> pd.DataFrame:
@@ -378,7 +397,7 @@ def _race_model(cells: pd.DataFrame) -> pd.DataFrame:
         return empty
     k = cells["successes"].to_numpy(dtype=float)
     n = cells["total_runners"].to_numpy(dtype=float)
-    names, cols, factors = ["intercept", "year"], [np.ones(len(cells)), cells["year"].to_numpy(float)], ["", ""]
+    names, cols, factors = ["intercept", "year"], [np.ones(len(cells)), cells["year"].to_numpy(float) - cells["year"].min()], ["", ""]
     for factor in ("gender", "age_group"):
         for level in sorted(cells[factor].unique())[1:]:
             names.append(f"{factor}[{level}]")
@@ -401,7 +420,12 @@ def _race_model(cells: pd.DataFrame) -> pd.DataFrame:
     fitted = _irls(x_all[:, active], k, n)
     if fitted is None:
         return empty
-    beta, se = fitted
+    beta, cov = fitted
+    if not aliased[1]:  # years were counted from the race's first
+        back = np.eye(len(beta))
+        back[0, 1] = -float(cells["year"].min())
+        beta, cov = back @ beta, back @ cov @ back.T
+    se = np.sqrt(np.diag(cov))
     rows, j = [], 0
     for i, name in enumerate(names):
         if aliased[i]:

@@ -102,9 +102,10 @@ def report_rate_grid(cells: DataFrame, rules: Rules = DEFAULT_RULES,
     grid = (sized.select("race").distinct()
             .select("race", F.explode(genders).alias("gender"))
             .select("race", "gender", F.explode(bands).alias("age_group")))
-    means = mean_cell_rates(cells, rules, min_runners).select("race", "gender", "age_group",
-                                                               "mean_rate")
-    return (grid.join(means, ["race", "gender", "age_group"], "left")
-            .select("race", "gender", "age_group",
-                    F.coalesce(F.col("mean_rate"), F.lit(0.0)).alias("mean_rate"))
+    means = mean_cell_rates(cells, rules, min_runners).alias("m")
+    same = (F.col("g.race").eqNullSafe(F.col("m.race")) & (F.col("g.gender") == F.col("m.gender"))
+            & (F.col("g.age_group") == F.col("m.age_group")))
+    return (grid.alias("g").join(means, same, "left")
+            .select("g.race", "g.gender", "g.age_group",
+                    F.coalesce(F.col("m.mean_rate"), F.lit(0.0)).alias("mean_rate"))
             .orderBy("race", "gender", "age_group"))

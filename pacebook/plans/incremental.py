@@ -27,7 +27,7 @@ from pacebook import schemas
 from pacebook.functions.text import trim_blank
 from pacebook.operators import aggregates, cleaning, qualification
 from pacebook.rules import DEFAULT_RULES, Rules
-from pacebook.sources.tables import bounded_broadcast, read_table, write_table
+from pacebook.sources.tables import remove_own_folder, bounded_broadcast, read_table, write_table
 
 LATEST = StructType(list(schemas.STAGED_RESULTS.fields) + [
     StructField("source_file", StringType()), StructField("ingested_at", TimestampType())])
@@ -149,3 +149,8 @@ def _update_cells(spark: SparkSession, old_q: DataFrame, new_q: DataFrame, touch
     fresh = aggregates.qualifier_counts(new_q.where(in_years), aggregates.CELL_KEYS)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(cells_path))
+    # Dynamic overwrite leaves the partition of a year that has no cells any more.
+    left = {r["year"] for r in new_q.where(in_years).select("year").distinct().collect()}
+    for year in set(years) - left:
+        name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+        remove_own_folder(spark, f"{cells_path}/year={name}")

@@ -98,7 +98,7 @@ def arrival_counts(results: DataFrame, lateness: str = "1 day") -> DataFrame:
     per_id = keyed.groupBy("day", "race", "result_id").agg(F.count(F.lit(1)).alias("landed"))
     per_day = per_id.groupBy(F.window(F.window_time("day"), "1 day").alias("day"), "race").agg(
         F.sum("landed").cast("long").alias("landed"), F.count(F.lit(1)).alias("result_ids"))
-    return per_day.select(F.to_date(F.col("day.start")).alias("arrival_date"), "race", "landed",
+    return per_day.select(utc_date(F.col("day.start")).alias("arrival_date"), "race", "landed",
                           "result_ids")
 
 

@@ -130,3 +130,22 @@ def test_alias_check_flags_constant_and_dependent_columns():
     import numpy as np
     x = np.column_stack([np.ones(5), np.arange(5.0), np.zeros(5), 2 * np.arange(5.0) + 1])
     assert aliased_terms(x.T @ x) == [False, False, True, True]
+
+
+def test_era_that_follows_the_year_is_aliased():
+    import numpy as np
+    import pandas as pd
+
+    from pacebook.operators.modeling import _race_model
+
+    random = np.random.default_rng(4)
+    for _ in range(50):
+        rows = [
+            ("Race", year, gender, band, year == 2025, n, int(random.integers(1, n)))
+            for year in (2024, 2025) for gender in "FM" for band in ("20-24", "25-29", "30-34")
+            for n in [int(random.integers(20, 5000))]
+        ]
+        cells = pd.DataFrame(rows, columns=["race", "year", "gender", "age_group", "era", "total_runners", "successes"])
+        fitted = _race_model(cells).set_index("term")
+        assert bool(fitted.loc["new_standard[true]", "aliased"])
+        assert fitted["std_error"].drop("new_standard[true]").notna().all()
