@@ -16,6 +16,7 @@ from pacebook.llm.language import language_prototypes, predicted_languages
 from pacebook.llm.packing import packed
 from pacebook.llm.personal import KINDS, personal_spans, span_list
 from pacebook.llm.quality import fitted_quality, scored_quality
+from pacebook.llm.repeats import without_repeats
 from pacebook.llm.similarity import similar_texts
 from pacebook.llm.tables import corpus_table
 from pacebook.llm.tokens import token_pieces
@@ -111,3 +112,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are near copies of each other by the words they share."""
     return similar_texts(corpus_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur again."""
+    return without_repeats(corpus_table(spark, folder, "documents")).drop("kept")
