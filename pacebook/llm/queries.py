@@ -18,7 +18,7 @@ from pacebook.llm.personal import KINDS, personal_spans, span_list
 from pacebook.llm.quality import fitted_quality, scored_quality
 from pacebook.llm.repeats import without_repeats
 from pacebook.llm.similarity import similar_texts
-from pacebook.llm.tables import corpus_table
+from pacebook.llm.tables import corpus_table, kept
 from pacebook.llm.tokens import token_pieces
 from pacebook.llm.urls import Rule, judged_urls
 
@@ -84,7 +84,9 @@ def packed_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each text lies in sequences of 2048 tokens; TOKENIZER_DIR names the default tokenizer's folder."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, tokenizer, capacity=2048)
-    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 2048).select(
+    # Sorting by range reads its input twice, so tokenize before it.
+    digests = kept(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return packed(digests, 2048).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset",
     )
 
