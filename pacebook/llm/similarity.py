@@ -8,11 +8,12 @@ also be indexed under its subsets with one shingle deleted, which makes it count
 differences; the cheaper allocation that covers all differences is taken.
 
 Equal sets count as one until the end. What many texts share (a license, a common line) makes
-subsets that are frequent without their texts being similar. A set with enough rarer subsets to
-cover all differences needs no partner from frequent ones; only sets that lack them are compared
-there. Groups of near copies are first joined through one member, and from then on only pairs
-between different components are compared, so a group costs about as many comparisons as it has
-members.
+subsets that are frequent without their texts being similar. Similar sets have more subsets in common
+than the sets cover beyond all differences, so each set can leave out that many of its most frequent
+ones. Groups of near copies are first joined through one member, and from then on only pairs between
+different components are compared. Every set also has bitmaps of the parity of its shingles' hashes.
+Two bitmaps never differ in more bits than their sets in shingles, so most pairs that only share a
+passage fall out before their shingles are read.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacebook.llm.components import connected_components
@@ -31,6 +32,10 @@ from pacebook.llm.tables import kept, small_or_shuffled
 from pacebook.llm.words import mix, shingle_sets, slices
 
 
+#: 64-bit words of the bitmap that goes with every subset.
+BRIEF = 8
+
+
 class Bands:
     """Size bands and how their sets are indexed, for a threshold in percent."""
 
@@ -80,6 +85,33 @@ def _sizes_and_keys(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
     return size, np.where(size > 0, key, np.uint64(0))
 
 
+def _parities(tokens: np.ndarray, offsets: np.ndarray, words: np.ndarray) -> pa.Array:
+    """For every set a bitmap of ``words`` 64-bit words, a power of two: whether an odd number of its
+    members falls on a bit."""
+    size, edges = np.diff(offsets), np.concatenate([[0], np.cumsum(words)])
+    spread = mix(tokens + np.uint64(3))
+    word = np.repeat(edges[:-1], size) + ((spread >> np.uint64(6)).astype(np.int64) & np.repeat(words - 1, size))
+    bit = word << 6 | (spread & np.uint64(63)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=int(edges[-1]) << 6) & 1).astype(np.uint8)
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.packbits(odd, bitorder="little").view(np.int64)))
+
+
+def _few(unlike: Column, percent: int) -> Column:
+    """Whether similar sets of the sizes ``n_1`` and ``n_2`` can have ``unlike`` differences."""
+    return unlike * (100 + percent) <= (F.col("n_1") + F.col("n_2")) * (100 - percent)
+
+
+def _unlike_bits() -> Column:
+    """In how many bits the bitmaps ``bits_1`` and ``bits_2`` differ; one may have twice the other's length."""
+    def folded(bits: str, other: str) -> Column:
+        half = F.size(other)
+        halves = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > half, halves).otherwise(F.col(bits))
+
+    unlike = F.zip_with(folded("bits_1", "bits_2"), folded("bits_2", "bits_1"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(unlike, F.lit(0), lambda total, x: total + x)
+
+
 def _signatures(tokens: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every signature its hash and its set's number; for every set what its subsets cover
     beyond the differences, in the band where that is least."""
@@ -250,7 +282,7 @@ def _verified(texts: DataFrame, pairs: DataFrame, members: DataFrame, words: int
 
 def similar_texts(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75,
-    frequent: int = 32, bucket_bytes: int = 24 << 20,
+    bucket_bytes: int = 24 << 20,
 ) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one per row of ``docs``.
 
@@ -264,40 +296,44 @@ def similar_texts(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 20):
-            size, key = _sizes_and_keys(*shingle_sets(part.column("text"), words))
-            yield pa.record_batch([part.column("id"), pa.array(size, pa.int64()), pa.array(key.view(np.int64))], ["id", "n", "key"])
+            tokens, offsets = shingle_sets(part.column("text"), words)
+            size, key = _sizes_and_keys(tokens, offsets)
+            fitting = 1 << np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.int64)
+            yield pa.record_batch([
+                part.column("id"), pa.array(size, pa.int64()), pa.array(key.view(np.int64)),
+                _parities(tokens, offsets, np.full(len(size), BRIEF)), _parities(tokens, offsets, fitting),
+            ], ["id", "n", "key", "brief", "bits"])
 
-    members = kept(texts.mapInArrow(measure, "id long, n long, key long"))
+    members = kept(texts.mapInArrow(measure, "id long, n long, key long, brief array<long>, bits array<long>"))
     total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     subsets = kept(_shared_subsets(texts, words, bands, max(partitions, -(-4 * total // bucket_bytes))))
-    sizes = members.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
+    sets = members.where("n > 0").groupBy("key").agg(*[F.first(c).alias(c) for c in ("n", "brief", "bits")])
 
-    # First every set is compared with one that shares the most subsets with it.
-    least = subsets.groupBy("subset").agg(F.min("key").alias("centre"))
-    votes = subsets.join(least, "subset").where("key <> centre").groupBy("key", "centre").agg(F.sum("weight").alias("weight"), F.min("spare").alias("spare"))
+    # First every set is compared with one that shares the most subsets with it, among those that
+    # have most in common with all others: the text that near copies were made from, not a copy.
+    shared = subsets.groupBy("key").agg(F.sum(F.col("weight") * F.col("size")).alias("shared"))
+    centres = subsets.join(shared, "key").groupBy("subset").agg(F.max(F.struct("shared", "key")).alias("most")).select("subset", F.col("most.key").alias("centre"))
+    votes = subsets.join(centres, "subset").where("key <> centre").groupBy("key", "centre").agg(F.sum("weight").alias("weight"), F.min("spare").alias("spare"))
     best = votes.where("2 * weight > spare").groupBy("key").agg(F.max_by("centre", F.struct("weight", "centre")).alias("a")).select("a", F.col("key").alias("b"))
     links = kept(_verified(texts, best, members, words, percent))
     components = connected_components(links)
 
     # Then whatever may still link two components.
-    placed = subsets.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    rarest_last = Window.partitionBy("key").orderBy(F.desc("size"), "subset")
+    needed = subsets.withColumn("so_far", F.sum("weight").over(rarest_last)).where("so_far > spare").select("subset", "key")
+    placed = needed.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = placed.groupBy("subset").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("subset")
-    placed = placed.join(mixed, "subset").join(sizes, "key")
-    in_frequent = subsets.where(F.col("size") > frequent).groupBy("key").agg(F.sum("weight").alias("lost"))
-    placed = placed.join(in_frequent, "key", "left").withColumn("lost", F.coalesce("lost", F.lit(0))).withColumn("lacking", F.col("lost") > F.col("spare"))
-    compared = kept(placed.where((F.col("size") <= frequent) | F.col("lacking")).select("subset", "key", "component", "n", "weight", "spare", "lost", "lacking"))
-    one, other = (compared.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in compared.columns[1:]]) for k in (1, 2))
+    compared = kept(placed.join(mixed, "subset").join(sets.drop("bits"), "key"))
+    one, other = (compared.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "n", "brief")]) for k in (1, 2))
+    unlike = sum((F.bit_count(F.col("brief_1")[w].bitwiseXOR(F.col("brief_2")[w])) for w in range(BRIEF)), F.lit(0))
     met = one.join(other, "subset").where(
         (F.col("key_1") < F.col("key_2")) & (F.col("component_1") != F.col("component_2"))
-        & (F.least("n_1", "n_2") * 100 >= F.greatest("n_1", "n_2") * percent)
-    ).groupBy("key_1", "key_2").agg(F.sum("weight_1").alias("met"), *[F.first(f"{c}_{k}").alias(f"{c}_{k}") for c in ("spare", "lost", "lacking") for k in (1, 2)])
-    # Similar sets have a subset in common for each difference that was covered beyond need. Those
-    # in frequent subsets were counted only if both sets lack rarer ones.
-    enough = [
-        F.col("met") > F.col(f"spare_{k}") - F.when(F.col("lacking_1") & F.col("lacking_2"), 0).otherwise(F.col(f"lost_{k}")) for k in (1, 2)
-    ]
-    rest = met.where(enough[0] & enough[1]).select(F.col("key_1").alias("a"), F.col("key_2").alias("b"))
+        & (F.least("n_1", "n_2") * 100 >= F.greatest("n_1", "n_2") * percent) & _few(unlike, percent)
+    ).select("key_1", "key_2").distinct()
+    for k in (1, 2):
+        met = met.join(sets.select(F.col("key").alias(f"key_{k}"), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")), f"key_{k}")
+    rest = met.where(_few(_unlike_bits(), percent)).select(F.col("key_1").alias("a"), F.col("key_2").alias("b"))
     links = links.unionAll(_verified(texts, rest, members, words, percent))
     components = kept(connected_components(links).withColumnRenamed("node", "key"))
 
