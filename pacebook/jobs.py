@@ -263,6 +263,22 @@ def distinct_qualified_athletes_by_year(spark: SparkSession, base_dir: str) -> D
     return analysis.distinct_qualified_athletes_by_year(qualified_results(spark, base_dir))
 
 
+def finish_percentiles_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.finish_percentiles_by_band(clean_results(spark, base_dir), clean_standards(spark, base_dir))
+
+
+def standards_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.standards_change_impact(clean_results(spark, base_dir), clean_standards(spark, base_dir))
+
+
+def qualification_rate_by_course_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.qualification_rate_by_course_month(qualified_results(spark, base_dir))
+
+
+def athlete_improvement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.athlete_improvement(qualified_results(spark, base_dir))
+
+
 def athlete_qualification_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.athlete_qualification_history(qualified_results(spark, base_dir))
 

@@ -52,16 +52,71 @@ def rates_by_location(judged: DataFrame) -> DataFrame:
 def distinct_qualified_athletes_by_year(judged: DataFrame) -> DataFrame:
     """Finishes, distinct athletes and distinct qualifying athletes per year and era.
 
-    Distinct counts are planned as a two-level aggregation on (year, era, athlete), which
-    keeps map-side combining even when one year holds most rows.
+    Finishes are first reduced to one row per athlete, which keeps map-side combining even
+    when one year holds most rows.
     """
-    return (judged.groupBy("year", "new_standard").agg(
-                F.count(F.lit(1)).alias("finishes"),
-                F.count_distinct("athlete_id").alias("athletes"),
-                F.count_distinct(F.when(F.col("qualified"), F.col("athlete_id"))).alias("qualified_athletes"))
+    per_athlete = judged.groupBy("year", "new_standard", "athlete_id").agg(
+        F.count(F.lit(1)).alias("finishes"), F.max("qualified").alias("qualified"))
+    return (per_athlete.groupBy("year", "new_standard").agg(
+                F.sum("finishes").alias("finishes"),
+                F.count("athlete_id").alias("athletes"),
+                F.count(F.when(F.col("qualified"), F.col("athlete_id"))).alias("qualified_athletes"))
             .orderBy("year", "new_standard"))
 
 
+def finish_percentiles_by_band(clean_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
+    """Exact quartiles of finish per gender and age band beside the band's limits; a band with
+    several pairs of limits has a row for each."""
+    shares = {"p25_finish": 0.25, "p50_finish": 0.5, "p75_finish": 0.75}
+    bands = clean_results.groupBy("gender", "age_group").agg(
+        F.count(F.lit(1)).alias("finishes"),
+        *[exact_lower_percentile("finish", share).cast("int").alias(name) for name, share in shares.items()])
+    limits = clean_standards.select("gender", "age_group", "limit_2020", "limit_2026").distinct()
+    return bands.join(limits, ["gender", "age_group"], "left").select(
+        "gender", "age_group", "limit_2020", "limit_2026", "finishes", *shares)
+
+
+def standards_change_impact(clean_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
+    """Finishes under the old and under the new limit per year, gender and age band, whatever the
+    race day; lost and gained count those that only one of two known limits lets through."""
+    old, new = F.col("finish") < F.col("limit_2020"), F.col("finish") < F.col("limit_2026")
+    joined = clean_results.join(clean_standards, ["gender", "age_group"], "left")
+    return joined.groupBy("year", "gender", "age_group").agg(
+        F.count(F.lit(1)).alias("finishes"), F.count_if(old).alias("under_2020"), F.count_if(new).alias("under_2026"),
+        F.count_if(old & ~new).alias("lost"), F.count_if(new & ~old).alias("gained"))
+
+
+def qualification_rate_by_course_month(judged: DataFrame) -> DataFrame:
+    """Rate per calendar month of the race, beside the rate that the month's places alone would
+    give: the mean over its finishes of their state's rate in all months. Finishes without a race
+    date form one row without an expected rate."""
+    state = Window.partitionBy("state", F.col("race_month").isNull())
+    cells = (
+        judged.groupBy(F.month("race_date").alias("race_month"), "state")
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if("qualified").alias("passed"))
+        .withColumn("state_rate", F.sum("passed").over(state) / F.sum("total").over(state))
+    )
+    total = F.sum("total")
+    return cells.groupBy("race_month").agg(
+        total.alias("total_runners"), F.sum("passed").alias("qualified_runners"), (F.sum("passed") / total).alias("rate"),
+        F.when(F.col("race_month").isNotNull(), F.sum(F.col("total") * F.col("state_rate")) / total).alias("expected_rate"))
+
+
+def athlete_improvement(judged: DataFrame) -> DataFrame:
+    """Each athlete's races but the first, against the race before: change in seconds, and whether
+    the athlete moved across the limit. All finishes of an athlete on one day are one race, with
+    the best of them; finishes without a race date are left out."""
+    races = judged.where(F.col("race_date").isNotNull()).groupBy("athlete_id", "race_date").agg(
+        F.min("finish").alias("finish"), F.max("qualified").alias("qualified"))
+    before = Window.partitionBy("athlete_id").orderBy("race_date")
+    return races.select(
+        "*", *[F.lag(c).over(before).alias(f"previous_{name}")
+               for c, name in (("race_date", "date"), ("finish", "finish"), ("qualified", "qualified"))],
+    ).where(F.col("previous_date").isNotNull()).select(
+        "*", (F.col("finish") - F.col("previous_finish")).alias("change_seconds"),
+        (F.col("qualified") != F.col("previous_qualified")).alias("crossed"))
+
+
 def athlete_qualification_history(judged: DataFrame) -> DataFrame:
     """Per athlete: finishes, qualifying finishes, active years, first qualifying year and
     best finish."""

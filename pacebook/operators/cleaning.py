@@ -94,19 +94,23 @@ def apply_floor_and_genders(df: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
               .where(F.col("gender").isin(*rules.valid_genders)))
 
 
-def clean_results_from_distinct(distinct_staged: DataFrame, rules: Rules = DEFAULT_RULES,
-                                approximate: bool = False) -> DataFrame:
-    """Steps 2 to 6 of results cleaning over already-distinct staged rows."""
-    parsed = parse_result_numbers(require_age_group(distinct_staged))
-    fences = approx_finish_fences(parsed, rules) if approximate else finish_fences(parsed, rules)
-    kept = apply_floor_and_genders(inside_fences(parsed, fences), rules)
-    return kept.select(*CLEAN_RESULT_COLUMNS)
-
-
 def clean_results(staged: DataFrame, rules: Rules = DEFAULT_RULES,
                   approximate: bool = False) -> DataFrame:
-    """Staged results -> clean results (distinct, then steps 2 to 6)."""
-    return clean_results_from_distinct(distinct_rows(staged), rules, approximate)
+    """Staged results -> clean results (distinct, then steps 2 to 6).
+
+    The quartiles and the filters share one scan and one shuffle. For that, both must read the
+    same aggregate, so finish is parsed inside it, and no filter may slide below it: the fences
+    and the floor test that parsed value, and the genders are tested in one expression with it.
+    """
+    parsed = (
+        staged.where(F.col("age_group").isNotNull()).groupBy(*staged.columns)
+        .agg(F.max(lenient_int("finish")).alias("_seconds"))
+        .drop("country", "finish").withColumnRenamed("_seconds", "finish")
+    )
+    fences = approx_finish_fences(parsed, rules) if approximate else finish_fences(parsed, rules)
+    kept = inside_fences(parsed, fences).where(
+        F.when(F.col("finish") >= F.lit(rules.floor_seconds), F.col("gender").isin(*rules.valid_genders)))
+    return kept.withColumns({c: lenient_int(c) for c in ("year", "age")}).select(*CLEAN_RESULT_COLUMNS)
 
 
 def clean_results_with_fences(staged: DataFrame, lower_fence: float, upper_fence: float,

@@ -102,6 +102,7 @@ def build_curated(spark: SparkSession, raw: RawTables, root: str,
         gender_obs, F.count(F.lit(1)).alias("n"))
     clean_results = _write_and_read(spark, kept.select(*cleaning.CLEAN_RESULT_COLUMNS), root,
                                     "clean_results")
+    write_table(cleaning.quarantine(staged_results, rules), f"{root}/quarantined_results")
     counts = distinct.agg(F.count(F.lit(1)).alias("d"),
                           F.count_if(F.col("age_group").isNotNull()).alias("a")).first()
     step_counts = {

@@ -352,6 +352,37 @@ SELECT athlete_id, CAST(count(*) AS BIGINT) AS finishes,
        min(year) AS first_year, max(year) AS last_year,
        min(year) FILTER (WHERE qualified) AS first_qualified_year, min(finish) AS best_finish
 FROM qualified_results GROUP BY athlete_id""")
+FINISH_QUARTILES_BY_BAND = _q("""
+SELECT b.gender, b.age_group, s.limit_2020, s.limit_2026, b.finishes, b.p25_finish, b.p50_finish, b.p75_finish
+FROM (SELECT gender, age_group, CAST(count(*) AS BIGINT) AS finishes, quantile_disc(finish, 0.25) AS p25_finish,
+             quantile_disc(finish, 0.5) AS p50_finish, quantile_disc(finish, 0.75) AS p75_finish
+      FROM clean_results GROUP BY gender, age_group) b
+LEFT JOIN (SELECT DISTINCT gender, age_group, limit_2020, limit_2026 FROM clean_standards) s
+  ON b.gender = s.gender AND b.age_group = s.age_group""")
+IMPACT_OF_NEW_LIMITS = _q("""
+SELECT r.year, r.gender, r.age_group, CAST(count(*) AS BIGINT) AS finishes,
+       CAST(count(*) FILTER (WHERE finish < limit_2020) AS BIGINT) AS under_2020,
+       CAST(count(*) FILTER (WHERE finish < limit_2026) AS BIGINT) AS under_2026,
+       CAST(count(*) FILTER (WHERE finish < limit_2020 AND finish >= limit_2026) AS BIGINT) AS lost,
+       CAST(count(*) FILTER (WHERE finish >= limit_2020 AND finish < limit_2026) AS BIGINT) AS gained
+FROM clean_results r LEFT JOIN clean_standards s ON r.gender = s.gender AND r.age_group = s.age_group
+GROUP BY r.year, r.gender, r.age_group""")
+RATES_BY_MONTH = _q("""
+SELECT CAST(month(race_date) AS INTEGER) AS race_month, CAST(count(*) AS BIGINT) AS total_runners,
+       CAST(count(*) FILTER (WHERE qualified) AS BIGINT) AS qualified_runners,
+       avg(CAST(qualified AS INTEGER)) AS rate, avg(state_rate) AS expected_rate
+FROM qualified_results q LEFT JOIN (
+  SELECT state, avg(CAST(qualified AS INTEGER)) AS state_rate FROM qualified_results
+  WHERE race_date IS NOT NULL GROUP BY state) s ON q.state = s.state AND q.race_date IS NOT NULL
+GROUP BY month(race_date)""")
+CHANGES_BETWEEN_RACES = _q("""
+SELECT *, finish - previous_finish AS change_seconds, qualified <> previous_qualified AS crossed FROM (
+  SELECT athlete_id, race_date, finish, qualified, lag(race_date) OVER w AS previous_date,
+         lag(finish) OVER w AS previous_finish, lag(qualified) OVER w AS previous_qualified
+  FROM (SELECT athlete_id, race_date, min(finish) AS finish, bool_or(qualified) AS qualified
+        FROM qualified_results WHERE race_date IS NOT NULL GROUP BY athlete_id, race_date) r
+  WINDOW w AS (PARTITION BY athlete_id ORDER BY race_date)) t
+WHERE previous_date IS NOT NULL""")
 REPEAT_QUALIFIER_COUNTS = _q("""
 SELECT CAST(n AS INTEGER) AS years_qualified, CAST(count(*) AS BIGINT) AS athletes FROM (
   SELECT athlete_id, count(DISTINCT year) AS n FROM qualified_results WHERE qualified GROUP BY athlete_id) t

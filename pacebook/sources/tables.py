@@ -50,17 +50,20 @@ def read_raw_tables(spark: SparkSession, base_dir: str) -> RawTables:
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV file or folder; every column is a nullable string unless a schema
-    is given. Short rows are padded with NULL and extra fields are ignored."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    is given. Short rows are padded with NULL and extra fields are ignored. Quotes inside a
+    value are doubled, and values may hold line breaks, so one file is read by one task."""
+    reader = spark.read.options(header=True, mode="PERMISSIVE", multiLine=True, quote='"', escape='"')
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace a headed CSV folder with ``df``."""
+    """Replace a headed CSV folder with ``df``; every value is quoted and kept as it is."""
     _refuse_self_overwrite(df, path)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(
+        header=True, quoteAll=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    ).csv(path)
 
 
 def _normal(path: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pacebook import jobs
 
 
@@ -34,3 +36,19 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     explained = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     schema_lines = [ln for ln in explained.splitlines() if ln.startswith("ReadSchema")]
     assert schema_lines and all("source_file" not in ln and "name:" not in ln for ln in schema_lines)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_quartiles_reuse_the_shuffle_of_cleaning(spark, small_dir, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        for job in (jobs.clean_results, jobs.qualifier_cells):
+            df = job(spark, small_dir)
+            df.collect()
+            plan = _plan(df)
+            assert "ReusedExchange [result_id" in plan
+            if adaptive == "false":
+                assert plan.count("FileScan parquet [result_id") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

@@ -52,6 +52,10 @@ CASES = {
     "race_rate_year_over_year": ref.RATE_CHANGES,
     "rates_by_location": ref.RATES_BY_PLACE,
     "distinct_qualified_athletes_by_year": ref.ATHLETES_BY_YEAR,
+    "finish_percentiles_by_band": ref.FINISH_QUARTILES_BY_BAND,
+    "standards_change_impact": ref.IMPACT_OF_NEW_LIMITS,
+    "qualification_rate_by_course_month": ref.RATES_BY_MONTH,
+    "athlete_improvement": ref.CHANGES_BETWEEN_RACES,
     "athlete_qualification_history": ref.ATHLETE_HISTORY,
     "repeat_qualifiers": ref.REPEAT_QUALIFIER_COUNTS,
     "qualification_margins": ref.MARGINS,

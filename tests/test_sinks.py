@@ -54,8 +54,9 @@ def test_uncommitted_table_is_not_read(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
-    df = spark.createDataFrame([("1", " a "), ("2", None)], "x string, y string")
+    df = spark.createDataFrame([("1", ' a "b", \\ \n\u00e9 '), ("2", None)], "x string, y string")
     csv_sink(df, str(tmp_path / "c"))
     back = csv_scan(spark, str(tmp_path / "c"))
     assert back.columns == ["x", "y"]
     assert sorted(r["x"] for r in back.collect()) == ["1", "2"]
+    assert {r["y"] for r in back.where("x = '1'").collect()} == {' a "b", \\ \n\u00e9 '}
