@@ -2,7 +2,8 @@
 
 A passage of ``length`` bytes is known by a rolling hash, and filed under its anchor: the least
 hash of the short strings in it. Equal passages have equal anchors, so a first pass counts anchors
-alone, one for each run of passages, and only passages whose anchor occurs again are compared.
+alone, one for each run of passages, and only passages whose anchor occurs again with other passages
+are compared.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,74 +61,143 @@ def _passages(texts: pa.Array, length: int, gram: int = 16) -> tuple[np.ndarray,
     return row[starts][use], starts[use], ends[use], anchor[starts][use], hashed, offsets
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Rows (id, start, end): bytes of ``docs`` (id, text) covered by passages that occur again."""
+def _listed(anchor: np.ndarray, row: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Which runs have an anchor that their row's list holds; runs are in the order of rows."""
+    cuts = np.searchsorted(row, np.arange(len(lists) + 1))
+    found = np.zeros(len(row), bool)
+    for i in np.flatnonzero(np.diff(cuts)):
+        own = lists[i].values.to_numpy().view(np.uint64)
+        if len(own):
+            found[cuts[i]:cuts[i + 1]] = np.isin(anchor[cuts[i]:cuts[i + 1]], own)
+    return found
+
+
+def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each start up to its end, and which run it is of."""
+    sizes = ends - starts
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(run)) - (np.cumsum(sizes) - sizes)[run] + starts[run], run
+
+
+def _marked_anchors(texts: DataFrame, length: int, most_runs: int) -> DataFrame:
+    """Rows (id, same, few, many): the anchors of each text under which passages may occur again.
+
+    Below ``same`` all runs of passages are equal, so all of them occur again. The others must be
+    compared: ``few`` have at most ``most_runs`` runs, ``many`` have more.
+    """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 20):
             row, start, end, anchor, hashed, _ = _passages(part.column("text"), length)
             order = np.argsort(hashed, kind="stable")
             again = np.zeros(len(hashed) + 1, np.int64)
-            same = hashed[order[1:]] == hashed[order[:-1]]
-            again[1:][order[1:][same]] = 1
+            again[1:][order[1:][hashed[order[1:]] == hashed[order[:-1]]]] = 1
             again = np.cumsum(again)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed, dtype=np.uint64)])
             yield pa.record_batch([
-                part.column("id").take(pa.array(row)), pa.array(anchor.view(np.int64)), pa.array(1 + np.minimum(again[end] - again[start], 1)),
-            ], ["id", "anchor", "n"])
+                part.column("id").take(pa.array(row)), pa.array(anchor.view(np.int64)),
+                pa.array((sums[end] - sums[start]).view(np.int64)), pa.array(again[end] > again[start]),
+            ], ["id", "anchor", "content", "inner"])
+
+    found = kept(texts.mapInArrow(anchors, "id long, anchor long, content long, inner boolean"))
+    use = (
+        F.when((F.col("n") > 1) & (F.col("least") == F.col("most")), "same")
+        .when(F.col("n") <= most_runs, "few").otherwise("many")
+    )
+    marked = kept(
+        found.groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"), F.max("inner").alias("inner"))
+        .where("n > 1 or inner").select("anchor", use.alias("use"))
+    )
+    lists = [F.collect_set(F.when(F.col("use") == name, F.col("anchor"))).alias(name) for name in ("same", "few", "many")]
+    return kept(found.join(small_or_shuffled(marked), "anchor").groupBy("id").agg(*lists))
 
-    found = kept(docs.mapInArrow(anchors, "id long, anchor long, n long").groupBy("id", "anchor").agg(F.sum("n").alias("n")))
-    often = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    wanted = kept(found.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
+
+def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> DataFrame:
+    """Rows (id, start, end): bytes of ``texts`` (id, text) covered by passages that occur again.
+
+    Passages meet in one task by their anchor where it has at most ``most_runs`` runs of them. Those
+    of more frequent anchors are counted one by one, so that no task gets all texts that share one.
+    """
+    marked = _marked_anchors(texts, length, most_runs)
+    rows = texts.join(small_or_shuffled(marked, items=1 + F.size("same") + F.size("few") + F.size("many")), "id")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 20):
             row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
-            lists = part.column("anchors")
-            cuts = np.searchsorted(row, np.arange(part.num_rows + 1))
-            use = np.zeros(len(row), bool)
-            for i in range(part.num_rows):
-                own = lists[i].values.to_numpy().view(np.uint64)
-                use[cuts[i]:cuts[i + 1]] = np.isin(anchor[cuts[i]:cuts[i + 1]], own)
+            use = np.flatnonzero(_listed(anchor, row, part.column("same")))
+            first = np.ones(len(use), bool)
+            first[1:] = (start[use[1:]] != end[use[:-1]]) | (row[use[1:]] != row[use[:-1]])
+            last = np.append(first[1:], True)[:len(use)]
+            own = row[use[first]]
+            ids = part.column("id").take(pa.array(own))
+            yield pa.record_batch([
+                ids, ids, pa.array(start[use[first]] - offsets[own]), pa.array(end[use[last]] - 1 + length - offsets[own]), pa.nulls(len(own), pa.binary()),
+            ], ["key", "id", "start", "end", "hashes"])
+            use = _listed(anchor, row, part.column("few"))
             row, start, end, anchor = row[use], start[use], end[use], anchor[use]
             yield pa.record_batch([
-                part.column("id").take(pa.array(row)), pa.array(anchor.view(np.int64)), pa.array(start - offsets[row]),
+                pa.array(anchor.view(np.int64)), part.column("id").take(pa.array(row)), pa.array(start - offsets[row]), pa.array(end - 1 + length - offsets[row]),
                 pa.array([hashed[a:b].tobytes() for a, b in zip(start, end)], pa.binary()),
-            ], ["id", "anchor", "start", "hashes"])
+            ], ["key", "id", "start", "end", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "anchor"):
+        for batch in whole_groups(batches, "key"):
+            known = pc.is_null(batch.column("hashes"))
+            yield batch.filter(known).select(["id", "start", "end"])
+            batch = batch.filter(pc.invert(known))
+            if not batch.num_rows:
+                continue
             own = [np.frombuffer(h.as_buffer(), np.uint64) for h in batch.column("hashes")]
-            sizes = np.fromiter(map(len, own), np.int64, len(own))
             _, number, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
-            repeated = times[number] > 1
-            run = np.repeat(np.arange(len(own)), sizes)
-            place = np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            edge = np.ones(len(run), bool)
-            edge[1:] = (repeated[1:] != repeated[:-1]) | (run[1:] != run[:-1])
-            first = np.flatnonzero(edge)
-            last = np.append(first[1:], len(run)) - 1
-            use = repeated[first]
-            first, last = first[use], last[use]
-            begin = batch.column("start").to_numpy()[run[first]]
+            begin = batch.column("start").to_numpy()
+            place, run = _spread(begin, begin + np.fromiter(map(len, own), np.int64, len(own)))
+            use = times[number] > 1
+            yield from merged(batch.column("id").take(pa.array(run[use])), place[use])
+
+    def merged(ids: pa.Array, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Spans of passages that start at successive bytes."""
+        own = ids.to_numpy()
+        first = np.ones(len(own), bool)
+        first[1:] = (own[1:] != own[:-1]) | (starts[1:] != starts[:-1] + 1)
+        last = np.append(first[1:], True)[:len(own)]
+        yield pa.record_batch([pa.array(own[first]), pa.array(starts[first]), pa.array(starts[last] + length)], ["id", "start", "end"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", 1 << 20):
+            row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
+            use = _listed(anchor, row, part.column("many"))
+            place, run = _spread(start[use], end[use])
+            row = row[use][run]
             yield pa.record_batch([
-                batch.column("id").take(pa.array(run[first])), pa.array(begin + place[first]), pa.array(begin + place[last] + length),
-            ], ["id", "start", "end"])
+                pa.array(hashed[place].view(np.int64)), part.column("id").take(pa.array(row)), pa.array(place - offsets[row]),
+            ], ["hash", "id", "start"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from merged(batch.column("id"), batch.column("start").to_numpy())
 
-    rows = docs.join(small_or_shuffled(wanted, 500_000), "id").select("id", "text", "anchors")
-    return (
-        rows.mapInArrow(candidates, "id long, anchor long, start long, hashes binary")
-        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, end long")
+    spans = "id long, start long, end long"
+    found = (
+        rows.select("id", "text", "same", "few").mapInArrow(candidates, "key long, id long, start long, end long, hashes binary")
+        .repartition("key").sortWithinPartitions("key").mapInArrow(compare, spans)
     )
+    if marked.where(F.size("many") > 0).isEmpty():
+        return found
+    passages = rows.where(F.size("many") > 0).select("id", "text", "many").mapInArrow(single, "hash long, id long, start long")
+    again = kept(passages.groupBy("hash").count().where("count > 1").select("hash"))
+    return found.union(passages.join(small_or_shuffled(again), "hash").select("id", "start").mapInArrow(joined, spans))
 
 
-def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400, most_runs: int = 1000) -> DataFrame:
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept), one per row of ``docs``.
 
     Every byte of a passage of ``length`` bytes that also starts anywhere else is removed, the
     first occurrence too; ``kept`` holds the other bytes. Occurrences may overlap. A null text is
     empty, and texts shorter than ``length`` stay whole. Ids must be unique. Other columns are ignored.
+    ``most_runs`` says how many runs of passages may meet in one task; it does not change the result.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = kept(repeated_spans(texts, length).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    spans = kept(repeated_spans(texts, length, most_runs).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 22):
@@ -144,6 +215,6 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.record_batch([part.column("id"), *(pa.array(c, k) for c, k in zip(zip(*made), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.join(small_or_shuffled(spans, 500_000), "id", "left").select("id", "text", "spans").mapInArrow(
+    return texts.join(small_or_shuffled(spans, items=1 + F.size("spans")), "id", "left").select("id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacebook.sources.tables import source_path, work_root
@@ -19,6 +19,10 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_or_shuffled(df: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
-    """Let a join broadcast ``df`` if it has at most ``most_rows`` rows, and shuffle it else."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def small_or_shuffled(df: DataFrame, most: int = 2_000_000, items: Column | None = None) -> DataFrame:
+    """Let a join broadcast ``df`` if it has at most ``most`` rows, and shuffle it else.
+
+    Where rows hold lists, ``items`` says how many values a row counts for.
+    """
+    n = df.limit(most + 1).count() if items is None else df.agg(F.sum(items)).first()[0] or 0
+    return F.broadcast(df) if n <= most else df

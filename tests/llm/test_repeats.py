@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
+
 from pacebook.llm.repeats import without_repeats
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("most_runs", [1000, 2])
+def test_repeated_passages_match_brute_force(spark, most_runs):
     random.seed(2)
     letters = "abcdé \n"
     common = "".join(random.choice(letters) for _ in range(90))
@@ -28,5 +31,5 @@ def test_repeated_passages_match_brute_force(spark):
         spans = sum(i - 1 not in gone for i in gone)
         wanted[k] = (len(d), len(gone), spans, bytes(b for i, b in enumerate(d) if i not in gone))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, length=length).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, length=length, most_runs=most_runs).collect()}
     assert got == wanted
