@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -29,3 +30,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         waiting.append(batch.slice(start))
     if waiting:
         yield _joined(waiting)
+
+
+def smaller_groups(batches: Iterator[pa.RecordBatch], key: str, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """``whole_groups``, cut between groups so that ``column`` holds about ``most`` bytes, or one group."""
+    for batch in whole_groups(batches, key):
+        keys = batch.column(key).to_numpy()
+        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+        held = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)[ends - 1]
+        first = 0
+        while first < len(ends):
+            before = held[first - 1] if first else 0
+            next_one = max(first + 1, int(np.searchsorted(held, before + most, "right")))
+            start = ends[first - 1] if first else 0
+            yield batch.slice(start, ends[next_one - 1] - start)
+            first = next_one

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacebook.llm.groups import whole_groups
+from pacebook.llm.groups import smaller_groups
 from pacebook.llm.tables import kept, small_or_shuffled
 from pacebook.llm.words import _ANY_BYTE, mix, slices, text_bytes
 
@@ -141,7 +141,7 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
             ], ["key", "id", "start", "end", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "key"):
+        for batch in smaller_groups(batches, "key", "hashes"):
             known = pc.is_null(batch.column("hashes"))
             yield batch.filter(known).select(["id", "start", "end"])
             batch = batch.filter(pc.invert(known))
