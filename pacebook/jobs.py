@@ -271,6 +271,11 @@ def standards_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.standards_change_impact(clean_results(spark, base_dir), clean_standards(spark, base_dir))
 
 
+def entry_cutoff_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    cur = _curated(spark, base_dir)
+    return analysis.entry_cutoff_curve(cur.race_results, cur.clean_standards)
+
+
 def qualification_rate_by_course_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.qualification_rate_by_course_month(qualified_results(spark, base_dir))
 

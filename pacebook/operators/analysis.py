@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pacebook.operators.aggregates import qualifier_counts, rate
 from pacebook.operators.cleaning import exact_lower_percentile
+from pacebook.operators.qualification import attach_standards, limit_in_force
 
 
 def race_rate_rank_by_year(rates_by_edition: DataFrame, k: int = 5,
@@ -86,6 +87,30 @@ def standards_change_impact(clean_results: DataFrame, clean_standards: DataFrame
         F.count_if(old & ~new).alias("lost"), F.count_if(new & ~old).alias("gained"))
 
 
+def entry_cutoff_curve(race_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
+    """Athletes who beat their limit by at least each whole number of minutes, per entry year.
+
+    Races from September two years before an entry year to August of the year before count for
+    it, and each athlete's best margin there. Finishes are reduced to athletes, and those to
+    minutes, before the windows, which hold one row per minute.
+    """
+    date = F.col("race_date")
+    margin = limit_in_force(F.col("new_standard")) - F.col("finish")
+    best = (attach_standards(race_results, clean_standards)
+            .select("athlete_id", (F.year(date) + F.when(F.month(date) >= 9, 2).otherwise(1)).alias("entry_year"),
+                    margin.alias("margin"))
+            .where((F.col("margin") > 0) & F.col("athlete_id").isNotNull())
+            .groupBy("entry_year", "athlete_id").agg(F.max("margin").alias("margin")))
+    minutes = best.groupBy("entry_year", F.floor(F.col("margin") / 60).cast("int").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"))
+    rising = Window.partitionBy("entry_year").orderBy("minute")
+    from_here = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Minutes that are nobody's best margin count the same athletes as the next one that is.
+    first = F.coalesce(F.lag("minute").over(rising) + 1, F.lit(0))
+    return (minutes.select("entry_year", "minute", first.alias("first"), F.sum("n").over(from_here).alias("athletes"))
+            .select("entry_year", F.explode(F.sequence("first", "minute")).alias("buffer_minutes"), "athletes"))
+
+
 def qualification_rate_by_course_month(judged: DataFrame) -> DataFrame:
     """Rate per calendar month of the race, beside the rate that the month's places alone would
     give: the mean over its finishes of their state's rate in all months. Finishes without a race

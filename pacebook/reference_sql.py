@@ -367,6 +367,16 @@ SELECT r.year, r.gender, r.age_group, CAST(count(*) AS BIGINT) AS finishes,
        CAST(count(*) FILTER (WHERE finish >= limit_2020 AND finish < limit_2026) AS BIGINT) AS gained
 FROM clean_results r LEFT JOIN clean_standards s ON r.gender = s.gender AND r.age_group = s.age_group
 GROUP BY r.year, r.gender, r.age_group""")
+ATHLETES_BY_BUFFER = _q("""
+SELECT b.entry_year, CAST(m.minute AS INTEGER) AS buffer_minutes, CAST(count(*) AS BIGINT) AS athletes
+FROM (SELECT CAST(year(race_date + INTERVAL 4 MONTH) + 1 AS INTEGER) AS entry_year, athlete_id,
+             max(CASE WHEN new_standard THEN limit_2026 ELSE limit_2020 END - finish) AS margin
+      FROM judged
+      WHERE finish < CASE WHEN new_standard THEN limit_2026 WHEN NOT new_standard THEN limit_2020 END
+        AND athlete_id IS NOT NULL
+      GROUP BY 1, 2) b, range(2000) m(minute)
+WHERE b.margin >= 60 * m.minute
+GROUP BY b.entry_year, m.minute""")
 RATES_BY_MONTH = _q("""
 SELECT CAST(month(race_date) AS INTEGER) AS race_month, CAST(count(*) AS BIGINT) AS total_runners,
        CAST(count(*) FILTER (WHERE qualified) AS BIGINT) AS qualified_runners,

@@ -148,3 +148,22 @@ def test_staging_keeps_ids_and_repeats(spark):
     assert staged.columns == ["result_id", "athlete_id", "year", "race", "country", "gender", "age",
                               "age_group", "finish"]
     assert qualification.QUALIFIED_COLUMNS[-2:] == ("new_standard", "qualified")
+
+
+def test_columns_are_described_by_the_values_that_read_as_numbers(spark):
+    rows = [(9, " 42 ", "x"), (10, "12.5", None), (11, "word", None), (None, "9", None)]
+    df = spark.createDataFrame(rows, "result_id long, age string, finish string")
+    got = {r.column_name: tuple(r)[1:] for r in profiling.describe_columns(df).collect()}
+    assert got["result_id"] == (3, 10.0, 1.0, "9", "11")
+    assert got["age"][:2] == (4, pytest.approx(63.5 / 3)) and got["age"][3:] == (" 42 ", "word")
+    assert got["finish"] == (1, None, None, "x", "x")
+
+
+def test_sorted_reports_keep_their_order(spark):
+    # Made-up cells: one large race with a low rate, and two of equal size.
+    cells = spark.createDataFrame(
+        [(2024, False, "30-34", "M", race, n, q) for race, n, q in (("B", 50, 5), ("A", 50, 40), ("C", 900, 9))],
+        "year int, new_standard boolean, age_group string, gender string, race string, total_runners long, qualified_runners long",
+    )
+    sizes = [r.total_runners for r in aggregates.qualifiers_by_race(cells).collect()]
+    assert sizes == sorted(sizes, reverse=True)

@@ -54,6 +54,7 @@ CASES = {
     "distinct_qualified_athletes_by_year": ref.ATHLETES_BY_YEAR,
     "finish_percentiles_by_band": ref.FINISH_QUARTILES_BY_BAND,
     "standards_change_impact": ref.IMPACT_OF_NEW_LIMITS,
+    "entry_cutoff_curve": ref.ATHLETES_BY_BUFFER,
     "qualification_rate_by_course_month": ref.RATES_BY_MONTH,
     "athlete_improvement": ref.CHANGES_BETWEEN_RACES,
     "athlete_qualification_history": ref.ATHLETE_HISTORY,
