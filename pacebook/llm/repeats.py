@@ -86,7 +86,7 @@ def _marked_anchors(texts: DataFrame, length: int, most_runs: int) -> DataFrame:
     compared: ``few`` have at most ``most_runs`` runs, ``many`` have more.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 20):
+        for part in slices(batches, "text", 1 << 18):
             row, start, end, anchor, hashed, _ = _passages(part.column("text"), length)
             order = np.argsort(hashed, kind="stable")
             again = np.zeros(len(hashed) + 1, np.int64)
@@ -122,7 +122,7 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
     rows = texts.join(small_or_shuffled(marked, items=1 + F.size("same") + F.size("few") + F.size("many")), "id")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 20):
+        for part in slices(batches, "text", 1 << 18):
             row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
             use = np.flatnonzero(_listed(anchor, row, part.column("same")))
             first = np.ones(len(use), bool)
@@ -163,7 +163,7 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
         yield pa.record_batch([pa.array(own[first]), pa.array(starts[first]), pa.array(starts[last] + length)], ["id", "start", "end"])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 20):
+        for part in slices(batches, "text", 1 << 18):
             row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
             use = _listed(anchor, row, part.column("many"))
             place, run = _spread(start[use], end[use])
