@@ -61,12 +61,14 @@ class TrigramVectors:
     def counted(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct trigrams, then row, trigram number and count for each row's trigrams."""
         values = [t or "" for t in texts.to_pylist()]
-        points = np.frombuffer("\n\n".join([*values, ""]).encode("utf-32-le", "replace"), np.uint32)
+        # Every text has a boundary of its own on both sides, so each letter is the middle of one trigram.
+        points = np.frombuffer("".join([f"\n{v}\n" for v in values]).encode("utf-32-le", "replace"), np.uint32)
         letters = self.letter[points]
-        ends = np.cumsum([len(v) + 2 for v in values])
+        sizes = np.array([len(v) + 2 for v in values])
         keep = np.ones(len(letters), bool)
         keep[1:] = (letters[1:] != 0) | (letters[:-1] != 0)
-        row = np.repeat(np.arange(len(values)), np.diff(np.concatenate([[0], ends])))[:len(letters)][keep]
+        keep[np.cumsum(sizes) - sizes] = True
+        row = np.repeat(np.arange(len(values)), sizes)[keep]
         letters = letters[keep]
         present = np.flatnonzero(np.bincount(letters, minlength=1))
         place = np.zeros(int(present[-1]) + 1, np.int64)
