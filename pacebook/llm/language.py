@@ -126,10 +126,11 @@ def language_prototypes(docs: DataFrame, learn: Column, *, text: str = "text", l
 def predicted_languages(
     docs: DataFrame, prototypes: dict[str, np.ndarray], *, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """Rows (doc_id, lang_pred, score), one per row; score is the cosine, at least 0.
+    """Rows (doc_id, lang_pred, score, n_trigrams), one per row; score is the cosine, at least 0.
 
     ``und`` with score 0 where the text is null or without letters, or no language was learned.
-    Equal cosines go to the first language by name. Other columns are ignored.
+    Equal cosines go to the first language by name. n_trigrams counts distinct trigrams and is 0
+    only for texts that are null or without letters. Other columns are ignored.
     """
     names = [*prototypes, UNKNOWN]
     matrix = np.array([prototypes[n] for n in names[:-1]], np.float32).reshape(-1, DIMENSIONS)
@@ -140,9 +141,9 @@ def predicted_languages(
             n = part.num_rows
             best, score = np.full(n, len(names) - 1), np.zeros(n)
             keys, rows, number, counts = trigrams.counted(part.column("text"))
+            cuts = np.searchsorted(rows, np.arange(n + 1))
             if len(keys) and len(matrix):
                 at = trigrams.vectors(keys)[number]
-                cuts = np.searchsorted(rows, np.arange(n + 1))
                 bundled = np.zeros((n, DIMENSIONS), np.float32)
                 weight = counts.astype(np.float32)
                 for i in np.flatnonzero(np.diff(cuts)):
@@ -152,6 +153,10 @@ def predicted_languages(
                 cosines = bundled @ matrix.T / np.maximum(size, 1e-9)[:, None]
                 best[some] = cosines.argmax(axis=1)[some]
                 score[some] = np.clip(cosines.max(axis=1), 0, 1)[some]
-            yield pa.record_batch([part.column("doc_id"), pa.array([names[b] for b in best], pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield pa.record_batch([
+                part.column("doc_id"), pa.array([names[b] for b in best], pa.string()), pa.array(score, pa.float64()),
+                pa.array(np.diff(cuts), pa.int64()),
+            ], ["doc_id", "lang_pred", "score", "n_trigrams"])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    read = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return read.mapInArrow(predict, "doc_id long, lang_pred string, score double, n_trigrams long")

@@ -1,7 +1,8 @@
-"""Languages of very short texts."""
+"""Languages of very short texts, and which documents the first stage of the pipeline keeps."""
 
 import random
 
+from corpus_pipeline import known_languages
 from pacebook.llm.language import language_prototypes, predicted_languages
 from pyspark.sql import functions as F
 
@@ -17,7 +18,16 @@ def _labelled():
     return [(i, " ".join(random.choices(words, k=40)), lang) for i, (words, lang) in enumerate([(ENGLISH, "en"), (GERMAN, "de")] * 150)]
 
 
+def _kept(spark, rows):
+    return {r.doc_id for r in known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+
+
 def test_every_letter_counts(spark):
     docs = spark.createDataFrame([*_labelled(), (900, "A.", None), (901, "a", None), (902, "?", None)], SCHEMA).coalesce(1)
     got = {r.doc_id: r.lang_pred for r in predicted_languages(docs, language_prototypes(docs, F.lit(True))).collect()}
     assert got[900] == got[901] != "und" and got[902] == "und"
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    rows = [(1, "Some text without a label.", None), (2, "a", None), (3, None, None), (4, "12 !", None)]
+    assert _kept(spark, rows) == {1, 2}
