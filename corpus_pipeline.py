@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacebook.llm.decontamination import contained_items
-from pacebook.llm.language import language_prototypes, predicted_languages
+from pacebook.llm.language import language_prototypes, least_scores, predicted_languages
 from pacebook.llm.personal import without_personal_data
 from pacebook.llm.queries import packed_texts
 from pacebook.llm.similarity import similar_texts
@@ -26,12 +26,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that resemble no language the others are in.
 
-    Languages are learned from the rows with a ``lang``. If there are none, only null texts and
-    those without letters are dropped.
+    Languages and the scores their documents reach are learned from the rows with a ``lang``.
+    Texts too short to judge stay. If no row has a ``lang``, only null texts and those without
+    letters are dropped.
     """
-    learned = language_prototypes(docs, F.lit(True))
-    foreign = F.col("score") < 0.05 if learned else F.lit(False)
-    return _without(docs, predicted_languages(docs, learned).where((F.col("n_trigrams") == 0) | foreign))
+    found = kept(predicted_languages(docs, language_prototypes(docs, F.lit(True)), also=("lang",)))
+    limit = F.lit(0.0)
+    for n_trigrams, score in least_scores(found.where("lang IS NOT NULL")):
+        limit = F.when(F.col("n_trigrams") >= n_trigrams, score).otherwise(limit)
+    return _without(docs, found.where((F.col("n_trigrams") == 0) | (F.col("score") < limit)))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

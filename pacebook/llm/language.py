@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pacebook.llm.words import slices
 
@@ -124,13 +125,14 @@ def language_prototypes(docs: DataFrame, learn: Column, *, text: str = "text", l
 
 
 def predicted_languages(
-    docs: DataFrame, prototypes: dict[str, np.ndarray], *, doc_id: str = "doc_id", text: str = "text",
+    docs: DataFrame, prototypes: dict[str, np.ndarray], *, doc_id: str = "doc_id", text: str = "text", also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rows (doc_id, lang_pred, score, n_trigrams), one per row; score is the cosine, at least 0.
 
     ``und`` with score 0 where the text is null or without letters, or no language was learned.
     Equal cosines go to the first language by name. n_trigrams counts distinct trigrams and is 0
-    only for texts that are null or without letters. Other columns are ignored.
+    only for texts that are null or without letters. The columns ``also`` follow as they are;
+    others are ignored.
     """
     names = [*prototypes, UNKNOWN]
     matrix = np.array([prototypes[n] for n in names[:-1]], np.float32).reshape(-1, DIMENSIONS)
@@ -155,8 +157,26 @@ def predicted_languages(
                 score[some] = np.clip(cosines.max(axis=1), 0, 1)[some]
             yield pa.record_batch([
                 part.column("doc_id"), pa.array([names[b] for b in best], pa.string()), pa.array(score, pa.float64()),
-                pa.array(np.diff(cuts), pa.int64()),
-            ], ["doc_id", "lang_pred", "score", "n_trigrams"])
+                pa.array(np.diff(cuts), pa.int64()), *[part.column(c) for c in also],
+            ], ["doc_id", "lang_pred", "score", "n_trigrams", *also])
 
-    read = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return read.mapInArrow(predict, "doc_id long, lang_pred string, score double, n_trigrams long")
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, n_trigrams long")
+    read = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *also)
+    return read.mapInArrow(predict, StructType([*schema, *[docs.schema[c] for c in also]]))
+
+
+def least_scores(labelled: DataFrame, *, least: int = 32, enough: int = 100) -> list[tuple[int, float]]:
+    """Pairs (distinct trigrams, score) in rising order of trigrams: from so many on, up to the next
+    pair, a text with a lower score is in none of the learned languages.
+
+    ``labelled`` holds rows of ``predicted_languages`` whose language is known. Cosines rise with
+    the number of distinct trigrams, so each limit comes from labelled texts of similar size.
+    It is half the score that 99 of 100 of those reach, which leaves room for rare words and for
+    languages with few examples. Under ``least`` trigrams chance decides, and there is no limit.
+    Sizes with fewer than ``enough`` labelled texts keep the limit of smaller ones.
+    """
+    size = F.floor(F.log2("n_trigrams")).cast("int")
+    rows = labelled.where(F.col("n_trigrams") >= least).groupBy(size.alias("size")).agg(
+        F.count("*").alias("n"), F.percentile_approx("score", 0.01).alias("reached"),
+    ).collect()
+    return sorted((max(least, 1 << r.size), r.reached / 2) for r in rows if r.n >= enough)

@@ -10,6 +10,11 @@ ENGLISH = """the river runs past old houses where people used to wash their clot
 every morning children walked along its banks and counted boats which carried bricks timber or coal""".split()
 GERMAN = """der alte Bahnhof wurde schon vor vielen Jahren geschlossen aber noch immer warten dort abends einige
 Leute weil sie glauben dass irgendwann wieder ein Zug kommt und jemand mit schwerem Koffer aussteigt""".split()
+UNLEARNED = [
+    "Wczoraj wieczorem poszliśmy na spacer wzdłuż rzeki, a potem zjedliśmy kolację w małej restauracji niedaleko dworca.",
+    "Eilen illalla kävelimme joen rannalla ja söimme sitten illallista pienessä ravintolassa lähellä rautatieasemaa.",
+    "Dün akşam nehir boyunca yürüyüşe çıktık ve sonra istasyonun yakınındaki küçük bir lokantada akşam yemeği yedik.",
+]
 SCHEMA = "doc_id long, text string, lang string"
 
 
@@ -31,3 +36,11 @@ def test_every_letter_counts(spark):
 def test_unlabelled_corpus_is_kept(spark):
     rows = [(1, "Some text without a label.", None), (2, "a", None), (3, None, None), (4, "12 !", None)]
     assert _kept(spark, rows) == {1, 2}
+
+
+def test_only_texts_long_enough_to_judge_are_dropped(spark):
+    rows = _labelled()
+    short = [(1000 + i, text, None) for i, text in enumerate(["Jazz.", "Quiz?", "Ivy.", "Gym!", "Fjord.", "Ok."])]
+    foreign = [(2000 + i, text, None) for i, text in enumerate(UNLEARNED)]
+    own = [(3000, "People waited where the boats used to come past, and their children counted old bricks along the banks.", None)]
+    assert _kept(spark, [*rows, *short, *foreign, *own]) == {r[0] for r in [*rows, *short, *own]}
