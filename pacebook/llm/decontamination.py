@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacebook.llm.words import shingle_hashes, slices
+from pacebook.llm.words import shingle_hashes, slices, text_bytes, word_hashes
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, 64, dtype=np.uint32) | np.uint32(1)
 
@@ -38,13 +38,21 @@ class ItemBlock:
         self.words, self.permutations = words, permutations
         self.ids = [i for i, s in zip(ids, sets) if len(s)]
         self.sets = [s for s in sets if len(s)]
+        counts = np.diff(word_hashes(*text_bytes(pa.array(texts, pa.large_string())))[1])
+        counts = counts[counts > 0]
+        #: For each number of words under ``words``: the items of that length by their one shingle.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i in np.flatnonzero(counts < words).tolist():
+            self.short.setdefault(int(counts[i]), {}).setdefault(int(self.sets[i][0]), []).append(i)
         #: For each segment width: per permutation the sorted minima with their items, and a
         #: table of their leading bits that turns most look-ups away.
         self.classes = {}
         self.bits = max(16, int(np.ceil(np.log2(16 * len(self.sets) + 1))))
         width_of = np.array([min(widest, 1 << (len(s).bit_length() - 1)) for s in self.sets])
         for width in np.unique(width_of):
-            members = np.flatnonzero(width_of == width)
+            members = np.flatnonzero((width_of == width) & (counts >= words))
+            if not len(members):
+                continue
             tables = []
             for k in range(permutations):
                 minima = np.array([(_fold(self.sets[i]) * _MULTIPLIERS[k]).min() for i in members])
@@ -83,15 +91,28 @@ class ItemBlock:
                 level, width = np.minimum(level[0::2], level[1::2]), width * 2
         return found
 
+    def contained_short(self, texts: pa.Array) -> list[tuple[int, int, int]]:
+        """(row, item, 1) wherever all words of a short item follow each other in a text."""
+        found = []
+        for count, items in self.short.items():
+            hashed, ends = shingle_hashes(texts, count)
+            keys = np.array(sorted(items), np.uint64)
+            at = np.minimum(np.searchsorted(keys, hashed), len(keys) - 1)
+            hits = np.flatnonzero(keys[at] == hashed)
+            rows = np.searchsorted(ends, hits, "right") - 1
+            for row, key in set(zip(rows.tolist(), keys[at[hits]].tolist())):
+                found.extend((row, item, 1) for item in items[key])
+        return found
+
     def contained(self, texts: pa.Array, threshold: float) -> list[tuple[int, int, int]]:
         """(row, item, shared shingles) wherever a text holds the threshold's share of an item."""
+        found = self.contained_short(texts)
         hashed, ends = shingle_hashes(texts, self.words)
-        if not len(hashed) or not self.sets:
-            return []
+        if not len(hashed) or not self.classes:
+            return found
         by_row: dict[int, list[int]] = {}
         for row, item in sorted(self.candidates(hashed, ends)):
             by_row.setdefault(row, []).append(item)
-        found = []
         for row, items in by_row.items():
             own = np.unique(hashed[ends[row]:ends[row + 1]])
             for item in items:
@@ -111,9 +132,9 @@ def contained_items(
     """Rows (doc_id, item_id, n_shared, n_shingles, containment) for each document and test item
     of whose distinct word shingles the document contains ``threshold`` or more.
 
-    A text under ``words`` words counts as one shingle. Null, empty and blank texts contain
-    nothing and are contained in nothing. Repeated rows give one result row per distinct finding.
-    Other columns of either table are ignored, whatever their names.
+    An item under ``words`` words counts as one shingle, and a document contains it where all its
+    words follow each other. Null, empty and blank texts contain nothing and are contained in
+    nothing. Repeated rows give one result row per distinct finding. Other columns of either table are ignored, whatever their names.
     """
     rows = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
     n, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()

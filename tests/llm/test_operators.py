@@ -75,6 +75,15 @@ def test_contained_items(spark):
     assert {(r.doc_id, r.item_id) for r in contained_items(docs, tests).collect()} == wanted
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["one Two three four five six", "two  three", "three two", "six", None, "", "two three two three"]
+    items = ["two three", "TWO THREE", "six", "four five six seven", "two three four five", "one two three four five"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id) for r in contained_items(docs, tests).collect())
+    assert got == [(0, 0), (0, 1), (0, 2), (0, 4), (0, 5), (1, 0), (1, 1), (3, 2), (6, 0), (6, 1)]
+
+
 def test_near_duplicate_vectors(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 16))
