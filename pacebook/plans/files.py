@@ -18,11 +18,15 @@ STAGERS = {
 
 def stage_csv_files(spark: SparkSession, landed: str, staged: str) -> dict[str, DataFrame]:
     """Stage ``<landed>/<table>.csv`` to ``<staged>/<table>.csv`` for each raw table, both headed;
-    return the staged tables, read back. Columns are found by their names in the header."""
+    return the staged tables, read back. Columns are found by their names in the header.
+
+    A landed file is read by one task, however large it is; its rows are dealt out before staging.
+    """
     tables = {}
     for name, stage in STAGERS.items():
         raw = csv_scan(spark, f"{landed}/{name}.csv")
-        rows = stage(raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name]]))
+        dealt = raw.select(*RAW_SCHEMAS[name].names).hint("rebalance")
+        rows = stage(dealt.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name]]))
         csv_sink(rows, f"{staged}/{name}.csv")
         back = csv_scan(spark, f"{staged}/{name}.csv")
         # NULL is written as an empty value.

@@ -58,11 +58,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace a headed CSV folder with ``df``; every value is quoted and kept as it is."""
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Replace a headed CSV folder with ``df``; every value is quoted and kept as it is.
+
+    Files hold at most ``rows_per_file`` rows, so that many tasks can share the next read.
+    """
     _refuse_self_overwrite(df, path)
     df.write.mode("overwrite").options(
-        header=True, quoteAll=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        header=True, quoteAll=True, quote='"', escape='"', maxRecordsPerFile=rows_per_file, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     ).csv(path)
 
 

@@ -9,8 +9,9 @@ import pytest
 
 from pacebook import schemas
 from pacebook.plans.curated import CURATED_TABLES, build_curated, curate
+from pacebook.plans.files import STAGERS, stage_csv_files
 from pacebook.sources.tables import (
-    csv_scan, csv_sink, is_committed, read_raw_tables, read_table, write_table,
+    csv_scan, csv_sink, is_committed, read_raw_tables, read_source, read_table, write_table,
 )
 from tests.helpers import normalised
 
@@ -60,3 +61,22 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert back.columns == ["x", "y"]
     assert sorted(r["x"] for r in back.collect()) == ["1", "2"]
     assert {r["y"] for r in back.where("x = '1'").collect()} == {' a "b", \\ \n\u00e9 '}
+
+
+def test_csv_files_are_bounded(spark, tmp_path):
+    csv_sink(spark.range(25).coalesce(1), str(tmp_path / "c"), rows_per_file=10)
+    assert sum(name.endswith(".csv") for name in os.listdir(tmp_path / "c")) == 3
+    assert sorted(int(r["id"]) for r in csv_scan(spark, str(tmp_path / "c")).collect()) == list(range(25))
+
+
+def test_rows_of_one_landed_file_are_staged_by_many_tasks(spark, small_dir, tmp_path):
+    for name in STAGERS:
+        csv_sink(read_source(spark, small_dir, name).coalesce(1), f"{tmp_path}/landed/{name}.csv")
+    # So few rows would otherwise be joined into one partition again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staged = stage_csv_files(spark, f"{tmp_path}/landed", f"{tmp_path}/staged")["runner_results"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(staged.inputFiles()) > 1
+    assert staged.count() == read_source(spark, small_dir, "runner_results").count()
