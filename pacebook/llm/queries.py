@@ -16,11 +16,14 @@ from pacebook.llm.language import language_prototypes, predicted_languages
 from pacebook.llm.packing import packed
 from pacebook.llm.personal import KINDS, personal_spans, span_list
 from pacebook.llm.quality import fitted_quality, scored_quality
+from pacebook.llm.repair import repaired_conversations
 from pacebook.llm.repeats import without_repeats
 from pacebook.llm.similarity import similar_texts
 from pacebook.llm.tables import corpus_table, kept
+from pacebook.llm.token_files import read_token_files, write_token_files
 from pacebook.llm.tokens import token_pieces
 from pacebook.llm.urls import Rule, judged_urls
+from pacebook.sources.tables import new_run_dir
 
 #: Hosts and paths that are decided before the vocabulary is asked.
 URL_RULES = (
@@ -80,10 +83,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _default_tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Where each text lies in sequences of 2048 tokens; TOKENIZER_DIR names the default tokenizer's folder."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, tokenizer, capacity=2048)
+    pieces = token_pieces(docs, tokenizer or _default_tokenizer(), capacity=2048)
     # Sorting by range reads its input twice, so tokenize before it.
     digests = kept(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return packed(digests, 2048).select(
@@ -119,3 +126,16 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur again."""
     return without_repeats(corpus_table(spark, folder, "documents")).drop("kept")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and say what these hold."""
+    path = new_run_dir(spark, "tokens")
+    write_token_files(corpus_table(spark, folder, "documents"), path, _default_tokenizer())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, the edits that repair it, and a hash of the result."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repaired_conversations(turns, conversations).withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")

@@ -106,7 +106,6 @@ def test_tokens_and_packing(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = ["", None, "  two  spaces\n\n x ", "<|endoftext|> it's", "é  b　c", "word " * 300, "12 ab!? \t"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packed(token_pieces(docs, path, capacity=64), 64).collect()
