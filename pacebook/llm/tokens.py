@@ -6,30 +6,43 @@ words with the space before them. Each task tokenizes a word once and looks it u
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacebook.llm.words import slices, spaced_words, text_bytes
 
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII, beside which words are not told apart by bytes.
 _OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer file by bytes: printable bytes stand for
+    themselves, the others in turn for the characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    return {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
+
+
 class WordTokenizer:
     """Token ids of texts, with a bounded memory of the words met so far."""
 
     def __init__(self, definition: str, most_words: int = 2_000_000):
-        # Tasks already use every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        parsed = json.loads(definition)
+        special = {t["content"]: t["id"] for t in parsed.get("added_tokens", ())}
+        self.special = re.compile("|".join(map(re.escape, special)).encode() or b"(?!)")
+        ranks = byte_ranks({t: i for t, i in parsed["model"]["vocab"].items() if t not in special})
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.most_words = most_words
         self._forget()
 
@@ -38,15 +51,15 @@ class WordTokenizer:
         self.at, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.pool, self.used = np.empty(1 << 16, np.uint32), 0
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str, special: object) -> list[int]:
+        return self.encoding.encode(text, allowed_special="all") if special else self.encoding.encode_ordinary(text)
 
     def _learn(self, hashed: np.ndarray, texts: list[bytes]) -> None:
         if len(self.words) + len(hashed) > max(self.most_words, len(hashed)):
             self._forget()
-        ids = self._ids([t.decode("utf-8", "replace") for t in texts])
+        ids = [self._ids(t.decode("utf-8", "replace"), self.special.search(t)) for t in texts]
         size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(size.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))
         if self.used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool[:self.used], np.empty(self.used + 2 * len(flat), np.uint32)])
         self.pool[self.used:self.used + len(flat)] = flat
@@ -82,7 +95,7 @@ class WordTokenizer:
         if odd:
             parts = [out[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
             for i in odd:
-                parts[i] = np.array([*self._ids([texts[i].as_py()])[0], end], np.uint32)
+                parts[i] = np.array([*self._ids(texts[i].as_py(), True), end], np.uint32)
             out, offsets = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
         return out.astype(np.uint32), offsets
 
