@@ -10,8 +10,8 @@ differences; the cheaper allocation that covers all differences is taken.
 Equal sets count as one until the end. What many texts share (a license, a common line) makes
 subsets that are frequent without their texts being similar. Similar sets have more subsets in common
 than the sets cover beyond all differences, so each set can leave out that many of its most frequent
-ones. Groups of near copies are first joined through one member, and from then on only pairs between
-different components are compared. Every set also has bitmaps of the parity of its shingles' hashes.
+ones. Groups of near copies are first joined through one member. From then on only different components
+are compared, and one meets another once however many subsets their members have in common. Every set also has bitmaps of the parity of its shingles' hashes.
 Two bitmaps never differ in more bits than their sets in shingles, so most pairs that only share a
 passage fall out before their shingles are read.
 """
@@ -32,8 +32,10 @@ from pacebook.llm.tables import kept, small_or_shuffled
 from pacebook.llm.words import mix, shingle_sets, slices
 
 
-#: 64-bit words of the bitmap that goes with every subset.
+#: 64-bit words of the short bitmap of every set.
 BRIEF = 8
+#: How many members of a large component are compared with others at once.
+GROUP = 512
 
 
 class Bands:
@@ -280,6 +282,91 @@ def _verified(texts: DataFrame, pairs: DataFrame, members: DataFrame, words: int
     )
 
 
+def _close_members(sets: DataFrame, components: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets from different components that have a subset in common, unless bitmaps tell them apart.
+
+    ``met`` says which components occur under a subset. Near copies have hundreds of subsets in
+    common, so a component stands for all its members there: by the bitmap of one of them, and how
+    far the others are from it. Only then are members compared, those of a large component in groups.
+    """
+    linked = sets.join(components, "key")
+    centre = sets.select(F.col("key").alias("component"), F.col("brief").alias("centre"))
+    far = sum((F.bit_count(F.col("brief")[w].bitwiseXOR(F.col("centre")[w])) for w in range(BRIEF)), F.lit(0))
+    summed = linked.join(centre, "component").groupBy("component").agg(
+        F.min("n").alias("low"), F.max("n").alias("n"), F.first("centre").alias("brief"), F.max(far).alias("radius"), F.count("*").alias("members"),
+    )
+    alone = sets.join(components, "key", "left_anti").select(
+        F.col("key").alias("component"), F.col("n").alias("low"), "n", "brief", F.lit(0).alias("radius"), F.lit(1).alias("members"),
+    )
+    listed = kept(met.join(summed.unionByName(alone), "component"))
+    one, other = (listed.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in ("component", "low", "n", "brief", "radius", "members")]) for k in (1, 2))
+    unlike = sum((F.bit_count(F.col("brief_1")[w].bitwiseXOR(F.col("brief_2")[w])) for w in range(BRIEF)), -F.col("radius_1") - F.col("radius_2"))
+    pairs = kept(
+        one.join(other, "subset").where(
+            (F.col("component_1") < F.col("component_2")) & (F.col("n_1") * 100 >= F.col("low_2") * percent)
+            & (F.col("n_2") * 100 >= F.col("low_1") * percent) & _few(unlike, percent)
+        ).select(*[f"{c}_{k}" for c in ("component", "members") for k in (1, 2)]).distinct()
+    )
+
+    single = pairs.where("members_1 = 1 AND members_2 = 1").select(F.col("component_1").alias("key_1"), F.col("component_2").alias("key_2"))
+    for k in (1, 2):
+        single = single.join(sets.select(F.col("key").alias(f"key_{k}"), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")), f"key_{k}")
+    single = single.where(_few(_unlike_bits(), percent)).select(F.col("key_1").alias("a"), F.col("key_2").alias("b"))
+
+    # The members of a large component are spread over groups, and those of the smaller one go to each.
+    first_larger = F.col("members_1") >= F.col("members_2")
+    groups = F.ceil(F.greatest("members_1", "members_2") / GROUP).cast("int")
+    large = pairs.where("members_1 > 1 OR members_2 > 1").select(
+        F.when(first_larger, F.col("component_1")).otherwise(F.col("component_2")).alias("hub"),
+        F.when(first_larger, F.col("component_2")).otherwise(F.col("component_1")).alias("component"), groups.alias("groups"),
+    )
+    placed = sets.join(components, "key", "left").select("key", "n", "bits", F.coalesce("component", "key").alias("component"))
+    hubs = large.select(F.col("hub").alias("component"), "groups").distinct()
+    held = placed.join(hubs, "component").select(
+        F.xxhash64("component", F.pmod(F.xxhash64("key"), "groups").cast("int")).alias("group"), F.lit(0).alias("role"), "key", "n", "bits",
+    )
+    sent = placed.join(large, "component").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).select(
+        F.xxhash64("hub", "part").alias("group"), F.lit(1).alias("role"), "key", "n", "bits",
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, members, tables = None, [], {}
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            bits = batch.column("bits")
+            flat, edges = bits.values.to_numpy().view(np.uint64), bits.offsets.to_numpy()
+            for i, (group, role, key, n) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("group", "role", "key", "n")))):
+                own = flat[edges[i]:edges[i + 1]]
+                if group != current:
+                    current, members, tables = group, [], {}
+                if role == 0:
+                    members.append((key, n, own.copy()))
+                    continue
+                if len(own) not in tables:
+                    tables[len(own)] = _folded_members(members, len(own))
+                for width, keys, sizes, table in tables[len(own)]:
+                    mine = np.bitwise_xor.reduce(own.reshape(-1, width), axis=0)
+                    unlike = np.bitwise_count(table ^ mine).sum(axis=1, dtype=np.int64)
+                    close = (unlike * (100 + percent) <= (sizes + n) * (100 - percent)) & (np.minimum(sizes, n) * 100 >= np.maximum(sizes, n) * percent)
+                    found.append(np.stack([keys[close], np.full(int(close.sum()), key)], axis=1))
+            a, b = np.concatenate(found).T
+            yield pa.record_batch([pa.array(np.ascontiguousarray(x)) for x in (a, b)], ["a", "b"])
+
+    return single.unionAll(
+        held.unionAll(sent).repartition("group").sortWithinPartitions("group", "role").mapInArrow(compare, "a long, b long")
+    ).distinct()
+
+
+def _folded_members(members: list[tuple[int, int, np.ndarray]], width: int) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tables of members whose bitmaps have one width, folded to ``width`` where they are longer."""
+    made = []
+    for own in {len(bits) for _, _, bits in members}:
+        keys, sizes, bits = zip(*[m for m in members if len(m[2]) == own])
+        folded = np.bitwise_xor.reduce(np.stack(bits).reshape(len(bits), -1, min(own, width)), axis=1)
+        made.append((min(own, width), np.array(keys, np.int64), np.array(sizes, np.int64), folded))
+    return made
+
+
 def similar_texts(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75,
     bucket_bytes: int = 24 << 20,
@@ -324,16 +411,8 @@ def similar_texts(
     needed = subsets.withColumn("so_far", F.sum("weight").over(rarest_last)).where("so_far > spare").select("subset", "key")
     placed = needed.join(components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = placed.groupBy("subset").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("subset")
-    compared = kept(placed.join(mixed, "subset").join(sets.drop("bits"), "key"))
-    one, other = (compared.select("subset", *[F.col(c).alias(f"{c}_{k}") for c in ("key", "component", "n", "brief")]) for k in (1, 2))
-    unlike = sum((F.bit_count(F.col("brief_1")[w].bitwiseXOR(F.col("brief_2")[w])) for w in range(BRIEF)), F.lit(0))
-    met = one.join(other, "subset").where(
-        (F.col("key_1") < F.col("key_2")) & (F.col("component_1") != F.col("component_2"))
-        & (F.least("n_1", "n_2") * 100 >= F.greatest("n_1", "n_2") * percent) & _few(unlike, percent)
-    ).select("key_1", "key_2").distinct()
-    for k in (1, 2):
-        met = met.join(sets.select(F.col("key").alias(f"key_{k}"), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}")), f"key_{k}")
-    rest = met.where(_few(_unlike_bits(), percent)).select(F.col("key_1").alias("a"), F.col("key_2").alias("b"))
+    met = placed.join(mixed, "subset").select("subset", "component").distinct()
+    rest = _close_members(sets, components.withColumnRenamed("node", "key"), met, percent)
     links = links.unionAll(_verified(texts, rest, members, words, percent))
     components = kept(connected_components(links).withColumnRenamed("node", "key"))
 

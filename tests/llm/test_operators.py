@@ -167,3 +167,22 @@ def test_language_and_quality_are_learned(spark):
     labels = docs.where("doc_id < 40").select("doc_id", (F.col("lang") == "a").cast("int").alias("quality"))
     scores = {r.doc_id: r.score for r in scored_quality(docs, fitted_quality(docs, labels)).collect()}
     assert all((scores[i] > 0.5) == (k == "a") for i, _, k in rows) and 0 <= scores[900] <= 1
+
+
+def test_copies_of_copies_link(spark, monkeypatch):
+    """Texts that drift apart step by step link through texts between them."""
+    from pacebook.llm import similarity
+
+    monkeypatch.setattr(similarity, "GROUP", 3)
+    random.seed(12)
+    texts = [_words(n) for n in (25, 60, 160, 400, 700)]
+    for _ in range(300):
+        copy = list(random.choice(texts))
+        for _ in range(random.randrange(1, 2 + len(copy) // 30)):
+            copy[random.randrange(len(copy))] = f"new{random.randrange(10**6)}"
+        texts.append(copy)
+    sets = [_shingles(" ".join(t)) for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similarity.similar_texts(docs).collect()}
+    assert got == dict(enumerate(_components(len(texts), links)))
