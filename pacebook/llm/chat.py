@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacebook.llm.groups import whole_groups
+from pacebook.llm.groups import smaller_groups
 from pacebook.llm.words import text_bytes
 
 START, BREAK, END = b"<|im_start|>", b"\n", b"<|im_end|>\n"
@@ -105,7 +105,7 @@ def formatted_conversations(
     )
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "group"):
+        for batch in smaller_groups(batches, "group", "text"):
             _, ids, roles, texts, masked = batch.columns
             yield _assemble(ids, roles, texts, masked.to_numpy(zero_copy_only=False))
 

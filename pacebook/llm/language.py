@@ -27,38 +27,51 @@ class TrigramVectors:
 
     def __init__(self, dimensions: int = DIMENSIONS, most: int = 40_000):
         self.dimensions, self.most = dimensions, most
-        points = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(0x110000)]
+        characters = (chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(0x110000))
         #: The lower-case letter of each code point, or 0 for what is no letter.
-        self.letter = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in points], np.uint32)
-        self.letters: dict[int, np.ndarray] = {}
-        self._forget()
-
-    def _forget(self) -> None:
+        self.letter = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in characters), np.uint32, 0x110000)
         self.keys = np.zeros(0, np.int64)
-        self.rows = np.zeros((0, self.dimensions), np.float32)
-
-    def _letter(self, point: int) -> np.ndarray:
-        if point not in self.letters:
-            bits = np.random.Generator(np.random.PCG64(point)).integers(0, 2, self.dimensions, dtype=np.int8)
-            self.letters[point] = (2 * bits - 1).astype(np.float32)
-        return self.letters[point]
+        self.rows = np.zeros((0, dimensions), np.int8)
+
+    def _letters(self, points: np.ndarray) -> np.ndarray:
+        """The vectors of letters, by their code points."""
+        made = np.empty((len(points), self.dimensions), np.int8)
+        for i, point in enumerate(points.tolist()):
+            made[i] = np.random.Generator(np.random.PCG64(point)).integers(0, 2, self.dimensions, dtype=np.int8)
+        return 2 * made - 1
+
+    def _made(self, keys: np.ndarray) -> np.ndarray:
+        bound = np.ones((len(keys), self.dimensions), np.int8)
+        for place, point in enumerate((keys >> 42, keys >> 21 & 0x1FFFFF, keys & 0x1FFFFF)):
+            letters, number = np.unique(point, return_inverse=True)
+            bound *= np.roll(self._letters(letters), 2 - place, axis=1)[number]
+        return bound
 
     def vectors(self, keys: np.ndarray) -> np.ndarray:
-        """Row numbers in ``self.rows`` for sorted distinct trigrams."""
+        """Row numbers in ``self.rows`` for sorted distinct trigrams, at most ``most`` of them."""
         new = keys[~np.isin(keys, self.keys, assume_unique=True)]
         if len(new):
             if len(self.keys) + len(new) > self.most:
-                self._forget()
-                new = keys
-            made = np.empty((len(new), self.dimensions), np.float32)
-            for i, key in enumerate(new.tolist()):
-                a, b, c = key >> 42, key >> 21 & 0x1FFFFF, key & 0x1FFFFF
-                made[i] = np.roll(self._letter(a), 2) * np.roll(self._letter(b), 1) * self._letter(c)
+                self.keys, self.rows, new = self.keys[:0], self.rows[:0], keys
             all_keys = np.concatenate([self.keys, new])
             order = np.argsort(all_keys)
-            self.keys, self.rows = all_keys[order], np.concatenate([self.rows, made])[order]
+            self.keys, self.rows = all_keys[order], np.concatenate([self.rows, self._made(new)])[order]
         return np.searchsorted(self.keys, keys)
 
+    def bundled(self, keys: np.ndarray, rows: np.ndarray, number: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+        """The sum of the vectors of each of ``n`` rows; entries say how often a row holds which trigram, by rising rows."""
+        sums = np.zeros((n, self.dimensions), np.float32)
+        for first in range(0, len(keys), self.most):
+            at = self.vectors(keys[first:first + self.most])
+            own = slice(None) if len(keys) <= self.most else (number >= first) & (number < first + self.most)
+            row, place, weight = rows[own], at[number[own] - first], counts[own].astype(np.float32)
+            cuts = np.searchsorted(row, np.arange(n + 1))
+            for i in np.flatnonzero(np.diff(cuts)):
+                for begin in range(cuts[i], cuts[i + 1], 4096):
+                    part = slice(begin, min(begin + 4096, cuts[i + 1]))
+                    sums[i] += weight[part] @ self.rows[place[part]].astype(np.float32)
+        return sums
+
     def counted(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct trigrams, then row, trigram number and count for each row's trigrams."""
         values = [t or "" for t in texts.to_pylist()]
@@ -106,12 +119,13 @@ def language_prototypes(docs: DataFrame, learn: Column, *, text: str = "text", l
         for part in slices(batches, "text", 1 << 20):
             keys, rows, number, counts = trigrams.counted(part.column("text"))
             names, place = np.unique(np.array(part.column("lang").to_pylist(), object), return_inverse=True)
-            at = trigrams.vectors(keys) if len(keys) else None
-            for k, name in enumerate(names):
-                if at is not None:
-                    own = place[rows] == k
-                    weight = np.bincount(number[own], counts[own], len(keys)).astype(np.float32)
-                    sums[name] = sums.get(name, 0) + (weight @ trigrams.rows[at]).astype(np.float64)
+            # How often each language, not each text, holds which trigram.
+            held = np.bincount(place[rows] * len(keys) + number, counts, len(names) * len(keys)) if len(keys) else np.zeros(0)
+            entries = np.flatnonzero(held)
+            if len(entries):
+                own, number = np.divmod(entries, len(keys))
+                for name, vector in zip(names, trigrams.bundled(keys, own, number, held[entries], len(names))):
+                    sums[name] = sums.get(name, 0) + vector.astype(np.float64)
         yield pa.record_batch([
             pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64())),
         ], ["lang", "vector"])
@@ -145,11 +159,7 @@ def predicted_languages(
             keys, rows, number, counts = trigrams.counted(part.column("text"))
             cuts = np.searchsorted(rows, np.arange(n + 1))
             if len(keys) and len(matrix):
-                at = trigrams.vectors(keys)[number]
-                bundled = np.zeros((n, DIMENSIONS), np.float32)
-                weight = counts.astype(np.float32)
-                for i in np.flatnonzero(np.diff(cuts)):
-                    bundled[i] = weight[cuts[i]:cuts[i + 1]] @ trigrams.rows[at[cuts[i]:cuts[i + 1]]]
+                bundled = trigrams.bundled(keys, rows, number, counts, n)
                 size = np.linalg.norm(bundled, axis=1)
                 some = np.diff(cuts) > 0
                 cosines = bundled @ matrix.T / np.maximum(size, 1e-9)[:, None]

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacebook.llm.tables import kept, small_or_shuffled
@@ -37,26 +37,49 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _TOKEN = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
 
 
+#: Matches are taken in blocks of so many, as growing one long array would copy it for each of them.
+_BLOCK = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once; functions of elements would compute it for each."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(blocks: Column, start: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and what adding the blocks in turn makes of it."""
+    return F.aggregate(blocks, F.array(start), lambda made, block: F.concat(made, F.array(add(F.element_at(made, -1), block))))
+
+
 def _spans(text: Column, pattern: str, made: Callable[[Column, Column, Column, Column], Column], empty: Column) -> Column:
     """An array of ``made(match, start, text before, text after)`` for each match of ``pattern``.
 
     Splitting at the matches gives what lies between them, and so where each begins.
     """
-    parts = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("before"),
-    )
-    after = F.split(text, pattern, -1)
+    def found(parts: Column) -> Column:
+        last = F.size(parts["matches"]) - 1
+        firsts = F.sequence(F.lit(0), last, F.lit(_BLOCK))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["before"])
-        found = F.array(made(part["match"], start, part["before"], F.get(after, state["n"] + 1)))
-        return F.struct(
-            (start + F.length(part["match"])).alias("at"), (state["n"] + 1).alias("n"), F.concat(state["found"], found).alias("found"),
-        )
+        def over(first: Column) -> Column:
+            return F.sequence(first, F.least(first + (_BLOCK - 1), last))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("n"), empty.alias("found"))
-    # The text after the last match has none to go with.
-    return F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()), start, add, lambda s: s["found"])
+        def length(i: Column) -> Column:
+            return F.length(parts["between"][i]) + F.length(parts["matches"][i])
+
+        def block(first: Column, at: Column) -> Column:
+            def add(state: Column, i: Column) -> Column:
+                match, before = parts["matches"][i], parts["between"][i]
+                new = made(match, state["at"] + F.length(before), before, F.get(parts["between"], i + 1))
+                return F.struct((state["at"] + length(i)).alias("at"), F.concat(state["found"], F.array(new)).alias("found"))
+
+            return F.aggregate(over(first), F.struct(at.alias("at"), empty.alias("found")), add, lambda s: s["found"])
+
+        lengths = F.transform(firsts, lambda first: F.aggregate(over(first), F.lit(0), lambda total, i: total + length(i)))
+        starts = _before(lengths, F.lit(0), lambda at, more: at + more)
+        return _let(starts, lambda at: F.flatten(F.transform(firsts, lambda first, k: block(first, at[k]))))
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matches"), F.split(text, pattern, -1).alias("between"))
+    return _let(parts, lambda p: F.when(F.size(p["matches"]) > 0, found(p)).otherwise(empty))
 
 
 def _luhn(digits: Column) -> Column:
@@ -114,9 +137,15 @@ def _candidates(text: Column, least: int) -> Column:
 
 def _learned(rows: DataFrame, rounds: int, trusted: float) -> DataFrame:
     """(row, start, end) of the tokens that the contexts of known personal data point to."""
-    tokens = rows.select("row", "known", F.explode("candidates").alias("c")).select(
-        "row", "c.*", F.exists("known", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).alias("seed"),
-    )
+    word = F.lit(None).cast("string")
+    as_tokens = F.transform("known", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), word.alias("left"), word.alias("right")))
+    found = rows.select("row", F.explode(F.concat("candidates", as_tokens)).alias("c")).select("row", "c.*")
+    # A token is a seed if a known span that starts no later reaches into it, or a later one starts before it ends.
+    known = F.col("left").isNull()
+    rising, falling = (Window.partitionBy("row").orderBy(o).rangeBetween(Window.unboundedPreceding, 0) for o in (F.col("start"), F.desc("start")))
+    reached = found.withColumn("until", F.max(F.when(known, F.col("end"))).over(rising)).withColumn("next", F.min(F.when(known, F.col("start"))).over(falling))
+    seed = F.coalesce(F.col("until") > F.col("start"), F.lit(False)) | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
+    tokens = reached.where(~known).select("row", "start", "end", "left", "right", seed.alias("seed"))
     # A word that stands beside several tokens is one instance each time.
     sides = F.array(F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right"))
     links = tokens.select("row", "start", "end", "seed", F.explode(sides).alias("pattern")).where("length(pattern) > 1")
@@ -161,22 +190,39 @@ def masked_text(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans count as one."""
     names = F.array(*map(F.lit, (*KINDS, LEARNED_KIND)))
 
-    def add(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        more = F.concat(state["done"], between, F.lit("<"), F.get(names, s["kind"]), F.lit(">"))
-        return F.struct(F.when(fresh, more).otherwise(state["done"]).alias("done"), F.greatest(state["at"], s["end"]).alias("at"))
+    def block(own: Column, begin: Column, end: Column) -> Column:
+        """The text from ``begin`` to ``end`` with the spans of one block masked."""
+        def add(state: Column, s: Column) -> Column:
+            between = F.substring(state["text"], state["at"] - begin + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            more = F.concat(state["done"], between, F.lit("<"), F.get(names, s["kind"]), F.lit(">"))
+            return F.struct(
+                state["text"].alias("text"), F.when(s["start"] >= state["at"], more).otherwise(state["done"]).alias("done"),
+                F.greatest(state["at"], s["end"]).alias("at"),
+            )
+
+        start = F.struct(F.substring(text, begin + 1, end - begin).alias("text"), F.lit("").alias("done"), begin.alias("at"))
+        return F.aggregate(own, start, add, lambda s: s["done"])
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(spans), F.lit(_BLOCK)), lambda first: F.slice(spans, first, F.lit(_BLOCK)))
+
+    def masked(blocks: Column) -> Column:
+        ends = _before(blocks, F.lit(0), lambda at, own: F.greatest(at, F.array_max(F.transform(own, lambda s: s["end"]))))
+        return _let(ends, lambda at: F.concat(
+            F.array_join(F.transform(blocks, lambda own, k: block(own, at[k], at[k + 1])), ""),
+            F.substring(text, F.element_at(at, -1) + 1, F.length(text)),
+        ))
 
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    masked = F.aggregate(spans, start, add, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    return F.when(F.size(spans) > 0, _let(blocks, masked)).otherwise(text)
 
 
 def without_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` masked; ids must not repeat."""
     found = personal_spans(docs, doc_id=doc_id, text=text).select(
-        F.col("doc_id").alias("_id"), F.array_sort(F.concat("known", "learned")).alias("_spans"),
-    ).where(F.size("_spans") > 0)
-    joined = docs.join(small_or_shuffled(kept(found), 500_000), F.col(doc_id) == F.col("_id"), "left")
-    masked = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(masked_text(F.col(text), F.col("_spans")))
-    return joined.withColumn(text, masked).select(*docs.columns)
+        F.col("doc_id").alias("id"), F.array_sort(F.concat("known", "learned")).alias("spans"),
+    ).where(F.size("spans") > 0)
+    # Whatever the columns of a document are called, they can't clash with ours.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    joined = whole.join(small_or_shuffled(kept(found), 500_000, 1 + F.size("spans")), F.col("doc")[doc_id] == F.col("id"), "left")
+    own = F.col("doc")[text]
+    masked = F.when(F.col("spans").isNull(), own).otherwise(masked_text(own, F.col("spans")))
+    return joined.select(*[(masked if c == text else F.col("doc")[c]).alias(c) for c in docs.columns])

@@ -125,7 +125,7 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes that occur again."""
-    return without_repeats(corpus_table(spark, folder, "documents")).drop("kept")
+    return without_repeats(corpus_table(spark, folder, "documents"), with_bytes=False)
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,22 @@ def _passages(texts: pa.Array, length: int, gram: int = 16) -> tuple[np.ndarray,
     return row[starts][use], starts[use], ends[use], anchor[starts][use], hashed, offsets
 
 
+def _windows(batches: Iterator[pa.RecordBatch], length: int, most: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Batches of few texts, and where in its text a batch begins.
+
+    A text of over ``most`` bytes comes in windows of a batch each, which overlap so that every
+    passage is in just one of them.
+    """
+    for part in slices(batches, "text", 1 << 18):
+        data, _ = text_bytes(part.column("text"))
+        if part.num_rows > 1 or len(data) <= most + length:
+            yield part, 0
+            continue
+        for at in range(0, len(data) - length + 1, most):
+            window = pa.array([data[at:at + most + length - 1].tobytes()], pa.binary())
+            yield part.set_column(part.schema.get_field_index("text"), "text", window), at
+
+
 def _listed(anchor: np.ndarray, row: np.ndarray, lists: pa.Array) -> np.ndarray:
     """Which runs have an anchor that their row's list holds; runs are in the order of rows."""
     cuts = np.searchsorted(row, np.arange(len(lists) + 1))
@@ -86,7 +102,7 @@ def _marked_anchors(texts: DataFrame, length: int, most_runs: int) -> DataFrame:
     compared: ``few`` have at most ``most_runs`` runs, ``many`` have more.
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 18):
+        for part, _ in _windows(batches, length):
             row, start, end, anchor, hashed, _ = _passages(part.column("text"), length)
             order = np.argsort(hashed, kind="stable")
             again = np.zeros(len(hashed) + 1, np.int64)
@@ -122,8 +138,9 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
     rows = texts.join(small_or_shuffled(marked, items=1 + F.size("same") + F.size("few") + F.size("many")), "id")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 18):
+        for part, begin in _windows(batches, length):
             row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
+            offsets = offsets - begin
             use = np.flatnonzero(_listed(anchor, row, part.column("same")))
             first = np.ones(len(use), bool)
             first[1:] = (start[use[1:]] != end[use[:-1]]) | (row[use[1:]] != row[use[:-1]])
@@ -163,8 +180,9 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
         yield pa.record_batch([pa.array(own[first]), pa.array(starts[first]), pa.array(starts[last] + length)], ["id", "start", "end"])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 18):
+        for part, begin in _windows(batches, length):
             row, start, end, anchor, hashed, offsets = _passages(part.column("text"), length)
+            offsets = offsets - begin
             use = _listed(anchor, row, part.column("many"))
             place, run = _spread(start[use], end[use])
             row = row[use][run]
@@ -188,11 +206,13 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = 1000) -> Data
     return found.union(passages.join(small_or_shuffled(again), "hash").select("id", "start").mapInArrow(joined, spans))
 
 
-def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400, most_runs: int = 1000) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400, most_runs: int = 1000, with_bytes: bool = True,
+) -> DataFrame:
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept), one per row of ``docs``.
 
     Every byte of a passage of ``length`` bytes that also starts anywhere else is removed, the
-    first occurrence too; ``kept`` holds the other bytes. Occurrences may overlap. A null text is
+    first occurrence too; ``kept`` holds the other bytes, unless ``with_bytes`` is false. Occurrences may overlap. A null text is
     empty, and texts shorter than ``length`` stay whole. Ids must be unique. Other columns are ignored.
     ``most_runs`` says how many runs of passages may meet in one task; it does not change the result.
     """
@@ -200,7 +220,7 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     spans = kept(repeated_spans(texts, length, most_runs).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 1 << 22):
+        for part in slices(batches, "text", 1 << 20):
             made = []
             for own, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
                 data, merged = own.encode(), []
@@ -211,10 +231,11 @@ def without_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                         merged.append([s["start"], s["end"]])
                 edges = [0, *(x for s in merged for x in s), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                made.append((len(data), len(data) - len(left), len(merged), sha256(left).hexdigest(), left))
+                made.append((len(data), len(data) - len(left), len(merged), sha256(left).hexdigest(), left if with_bytes else None))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.record_batch([part.column("id"), *(pa.array(c, k) for c, k in zip(zip(*made), kinds))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return texts.join(small_or_shuffled(spans, items=1 + F.size("spans")), "id", "left").select("id", "text", "spans").mapInArrow(
+    result = texts.join(small_or_shuffled(spans, items=1 + F.size("spans")), "id", "left").select("id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )
+    return result if with_bytes else result.drop("kept")

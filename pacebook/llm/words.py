@@ -29,6 +29,11 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
 
 
+#: Bits of a shingle's hash that sets keep; the rest hold the row while a batch is sorted.
+SET_BITS = 50
+MOST_ROWS = 1 << (64 - SET_BITS)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over their range."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -37,13 +42,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``most`` bytes of text, or one row."""
+    """Cut record batches so that each piece holds about ``most`` bytes of text, or one row, and no more rows than
+    ``shingle_sets`` takes."""
     for batch in batches:
         ends = np.cumsum(_lengths(batch.column(column)))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            stop = max(start + 1, min(start + MOST_ROWS, int(np.searchsorted(ends, before + most, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -120,17 +126,13 @@ def shingle_hashes(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndar
     return mix(sums[keep]), ends
 
 
-#: Bits of a shingle's hash that sets keep; the rest hold the row while a batch is sorted.
-SET_BITS = 50
-
-
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every row in rising order, as 50-bit hashes, and the rows' offsets.
 
     Takes at most 16,384 rows at once.
     """
     hashed, ends = shingle_hashes(texts, words)
-    if len(texts) > 1 << (64 - SET_BITS):
+    if len(texts) > MOST_ROWS:
         raise ValueError("too many rows at once")
     row = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(ends))
     keyed = np.sort((row << np.uint64(SET_BITS)) | (hashed >> np.uint64(64 - SET_BITS)))

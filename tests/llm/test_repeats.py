@@ -33,3 +33,14 @@ def test_repeated_passages_match_brute_force(spark, most_runs):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, length=length, most_runs=most_runs).collect()}
     assert got == wanted
+
+
+def test_long_texts_are_read_in_windows(spark):
+    random.seed(6)
+    letters = "bcdefghijklmnopqrstuvwxyzß"
+    passage, text = "A" + "".join(random.choices(letters, k=1500)) + "A", random.choices(letters, k=2_400_000)
+    for end, at in enumerate((1000, (1 << 20) - 1200, 1_900_000)):
+        text[at - 1:at + len(passage) + 1] = [str(end), *passage, str(end + 5)]
+    text = "".join(text)
+    row = without_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert bytes(row.kept).decode() == text.replace(passage, "") and row.n_spans == 3
