@@ -34,7 +34,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     limit = F.lit(0.0)
     for n_trigrams, score in least_scores(found.where("lang IS NOT NULL")):
         limit = F.when(F.col("n_trigrams") >= n_trigrams, score).otherwise(limit)
-    return _without(docs, found.where((F.col("n_trigrams") == 0) | (F.col("score") < limit)))
+    return _without(docs, found.where((F.col("n_trigrams") == 0) | (F.col("score") < limit))).select(*columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
