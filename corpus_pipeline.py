@@ -27,9 +27,11 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Drop documents without letters and those that resemble no language the others are in.
 
     Languages and the scores their documents reach are learned from the rows with a ``lang``.
-    Texts too short to judge stay. If no row has a ``lang``, only null texts and those without
-    letters are dropped.
+    Texts too short to judge stay. If no row has a ``lang``, or there is no such column, only null
+    texts and those without letters are dropped.
     """
+    columns = docs.columns
+    docs = docs if "lang" in columns else docs.withColumn("lang", F.lit(None).cast("string"))
     found = kept(predicted_languages(docs, language_prototypes(docs, F.lit(True)), also=("lang",)))
     limit = F.lit(0.0)
     for n_trigrams, score in least_scores(found.where("lang IS NOT NULL")):
