@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pacebook.llm.words import release_memory
+
 
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     table = pa.Table.from_batches(parts).combine_chunks()
@@ -30,6 +32,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         waiting.append(batch.slice(start))
     if waiting:
         yield _joined(waiting)
+    waiting = []
+    release_memory()
 
 
 def smaller_groups(batches: Iterator[pa.RecordBatch], key: str, column: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ as a-z. Words and shingles are known by 64-bit hashes, which are the same in eve
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,6 +42,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live as long as their executor, and would keep what their largest task once took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``most`` bytes of text, or one row, and no more rows than
     ``shingle_sets`` takes."""
@@ -52,6 +64,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20)
             stop = max(start + 1, min(start + MOST_ROWS, int(np.searchsorted(ends, before + most, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def _lengths(texts: pa.Array) -> np.ndarray:
