@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pacebook.operators import (
-    aggregates, analysis, approximate, cleaning, modeling, profiling, qualification, quality,
+    aggregates, analysis, approximate, cleaning, courses, modeling, profiling, qualification, quality,
     reports, staging,
 )
 from pacebook.plans import analytics as analytics_plan
@@ -50,6 +50,10 @@ def clean_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_results(ingest_results(spark, base_dir))
 
 
+def course_pace_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return courses.course_pace_factors(clean_results(spark, base_dir).select("athlete_id", "race", "finish"))
+
+
 def clean_races(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_races(ingest_races(spark, base_dir))
 

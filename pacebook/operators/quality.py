@@ -148,12 +148,12 @@ def latest_result_versions(raw_results: DataFrame) -> DataFrame:
     """The newest delivered version of every result id.
 
     The kept row has the greatest ingested_at, then the greatest (source_file, year, race,
-    gender, age, age_group, finish) as trimmed text (NULL lowest), then the smallest
+    gender, age, age_group, finish) as raw text (NULL lowest), then the smallest
     athlete_id. Identical raw rows collapse first, so ``versions`` counts distinct rows.
     """
     distinct_raw = raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("_n"))
     text = ("source_file", "year", "race", "gender", "age", "age_group", "finish")
-    rank_key = F.struct(F.col("ingested_at"), *[trim_blank(c).alias(c) for c in text],
+    rank_key = F.struct(F.col("ingested_at"), *text,
                         (-F.col("athlete_id")).alias("neg_athlete"))
     kept = F.struct(rank_key.alias("k"), F.col("athlete_id"),
                     *[trim_blank(c).alias(c) for c in ("year", "race", "gender", "age",

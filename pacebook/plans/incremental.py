@@ -1,156 +1,211 @@
-"""Incremental upkeep of the judged results and the qualifier cells as batches land.
+"""Recurring refresh of the judged results and the qualifier cells from newly landed rows only.
 
-State is kept as written tables, one version per applied batch:
+A :class:`ResultStore` keeps its tables in one folder:
 
-- ``latest_<n>``: the newest delivered version of every result id after batch n. A batch
-  touches only the result ids it carries: the other ids pass through an anti join, and
-  the touched ids are re-resolved from their stored version and the batch rows.
-- ``qualified_<n>``: the judged results after batch n. Cleaning (steps 2 to 6, with
-  quartiles over the latest rows) runs over the latest table; when the fences did not
-  move only the touched ids are re-judged, otherwise every row is.
-- ``cells``: the qualifier cells, partitioned by year; after each batch only the year
-  partitions that hold a touched row are rewritten (dynamic partition overwrite).
+- ``latest``: the newest delivered version of every result id, as raw text;
+- ``judged``: its judgement, for results that pass all cleaning rules but the fences;
+- ``finishes``: how often each finish time occurs, from which exact quartiles follow;
+- ``cells``: the qualifier cells by year;
+- ``log``: a row per finished batch, with its counts and the names of the files that hold the tables after it.
 
-Each step reads the previous committed version and writes a new one, so a restarted or
-repeated batch recomputes the same version from the same inputs.
+``latest`` and ``judged`` are cut into buckets by a hash of the result id. A batch writes new files
+for the buckets it touches, and for the years whose cells change; all other files stay. When the fences move, no
+result is written again: they are applied on reading, and the cells of results between the old and the new fences
+change sides. Files are never overwritten, and a batch counts from the moment that its row is in the log. A run
+that was stopped anywhere therefore goes on with the first batch that the log lacks.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampType,
+)
 
 from pacebook import schemas
 from pacebook.functions.text import trim_blank
 from pacebook.operators import aggregates, cleaning, qualification
 from pacebook.rules import DEFAULT_RULES, Rules
-from pacebook.sources.tables import remove_own_folder, bounded_broadcast, read_table, write_table
+from pacebook.sources.tables import is_committed, work_root
 
 LATEST = StructType(list(schemas.STAGED_RESULTS.fields) + [
     StructField("source_file", StringType()), StructField("ingested_at", TimestampType())])
-LATEST_COLUMNS = tuple(LATEST.names)
-
-
-def landed_versions(raw_results: DataFrame) -> DataFrame:
-    """Raw rows as staged text (trimmed, blanks NULL) with their file and arrival time."""
-    text = ("year", "race", "country", "gender", "age", "age_group", "finish", "source_file")
-    return raw_results.select(*[trim_blank(c).alias(c) if c in text else F.col(c)
-                                for c in LATEST_COLUMNS])
+#: What the last batch did to an id: how many rows it brought, and whether there were others before.
+MERGED = StructType([*LATEST, StructField("landed", LongType()), StructField("known", BooleanType())])
+FINISHES = StructType([StructField("finish", IntegerType()), StructField("n", LongType())])
+LOG = StructType(
+    [StructField(name, LongType()) for name in ("batch", "landed_rows", "new_ids", "resent_ids", "curated_rows", "qualified_rows")]
+    + [StructField(name, DoubleType()) for name in ("lower_fence", "upper_fence")]
+    + [StructField(name, MapType(key, StringType())) for name, key in (("latest", IntegerType()), ("judged", IntegerType()), ("cells", StringType()))]
+    + [StructField("finishes", StringType())])
+
+
+class Batch(NamedTuple):
+    """A row of the log."""
+
+    batch: int
+    landed_rows: int
+    new_ids: int
+    resent_ids: int
+    curated_rows: int
+    qualified_rows: int
+    lower_fence: float | None
+    upper_fence: float | None
+    latest: dict[int, str]
+    judged: dict[int, str]
+    cells: dict[str, str]
+    finishes: str
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """One row per result id: greatest ingested_at, then greatest (source_file, year, race,
-    gender, age, age_group, finish) as text with NULL lowest, then smallest athlete_id."""
+    gender, age, age_group, finish) as raw text with NULL lowest, then smallest athlete_id.
+
+    ``landed`` counts the id's rows for which ``fresh`` holds, and ``known`` says if it had others.
+    """
     order = F.struct("ingested_at", "source_file", "year", "race", "gender", "age", "age_group",
                      "finish", (-F.col("athlete_id")).alias("neg_athlete"))
-    packed = F.struct(order.alias("o"), *[F.col(c) for c in LATEST_COLUMNS if c != "result_id"])
-    return (versions.groupBy("result_id").agg(F.max(packed).alias("v"))
-            .select("result_id", *[F.col(f"v.{c}").alias(c) for c in LATEST_COLUMNS if c != "result_id"]))
-
-
-def merge_batch(latest: DataFrame, batch: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
-    """The latest versions after merging ``batch`` (landed_versions rows) by result id."""
-    touched = batch.select("result_id").distinct()
-    touched = bounded_broadcast(touched, max_broadcast_ids)
-    untouched = latest.join(touched, "result_id", "left_anti")
-    resolved = newest_versions(latest.join(touched, "result_id", "left_semi")
-                               .unionByName(batch.select(*LATEST_COLUMNS)))
-    return untouched.unionByName(resolved.select(*LATEST_COLUMNS))
-
-
-def judge_latest(latest: DataFrame, clean_races: DataFrame, clean_standards: DataFrame,
-                 lower: float, upper: float, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cleaning steps 2 to 6 with the given fences, then both joins and the rule."""
-    staged = latest.select(*schemas.STAGED_RESULTS.names)
-    clean = cleaning.clean_results_with_fences(staged, lower, upper, rules)
-    return qualification.judge(qualification.attach_races(clean, clean_races, rules),
-                               clean_standards, rules)
-
-
-def latest_fences(latest: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[float, float] | None:
-    parsed = cleaning.parse_result_numbers(cleaning.require_age_group(
-        latest.select(*schemas.STAGED_RESULTS.names)))
-    row = cleaning.finish_fences(parsed, rules).first()
-    return None if row is None else (row["lower_fence"], row["upper_fence"])
-
-
-class UpsertRun(NamedTuple):
-    """Final judged results and cells, and the number of batches applied."""
-
-    qualified: DataFrame
-    cells: DataFrame
-    batches: int
-
-
-def _judge_with(latest: DataFrame, fences, races: DataFrame, standards: DataFrame,
-                rules: Rules) -> DataFrame:
-    if fences is None:
-        return qualification.judge(qualification.attach_races(
-            cleaning.clean_results_with_fences(latest.select(*schemas.STAGED_RESULTS.names), 0, 0, rules),
-            races, rules), standards, rules)
-    return judge_latest(latest, races, standards, fences[0], fences[1], rules)
-
-
-def upsert_batches(spark: SparkSession, existing: DataFrame, batches: list[DataFrame],
-                   clean_races: DataFrame, clean_standards: DataFrame, root: str,
-                   rules: Rules = DEFAULT_RULES) -> UpsertRun:
-    """Build the state from ``existing`` raw rows, then merge each raw batch in order."""
-    races = clean_races
-    latest_path = f"{root}/latest_00000"
-    write_table(newest_versions(landed_versions(existing)), latest_path)
-    latest = read_table(spark, latest_path, LATEST)
-    fences = latest_fences(latest, rules)
-    q_path = f"{root}/qualified_00000"
-    write_table(_judge_with(latest, fences, races, clean_standards, rules), q_path)
-    qualified = read_table(spark, q_path, schemas.QUALIFIED_RESULTS)
-    cells_path = f"{root}/cells"
-    write_table(aggregates.qualifier_counts(qualified, aggregates.CELL_KEYS), cells_path, ("year",))
-
-    for n, raw_batch in enumerate(batches, start=1):
-        batch = landed_versions(raw_batch)
-        new_latest_path = f"{root}/latest_{n:05d}"
-        write_table(merge_batch(latest, batch), new_latest_path)
-        new_latest = read_table(spark, new_latest_path, LATEST)
-        new_fences = latest_fences(new_latest, rules)
-        touched = bounded_broadcast(batch.select("result_id").distinct(), rules.broadcast_max_rows)
-        if new_fences == fences:
-            kept = qualified.join(touched, "result_id", "left_anti")
-            rejudged = _judge_with(new_latest.join(touched, "result_id", "left_semi"), new_fences,
-                                   races, clean_standards, rules)
-            new_qualified = kept.unionByName(rejudged)
-        else:
-            new_qualified = _judge_with(new_latest, new_fences, races, clean_standards, rules)
-        new_q_path = f"{root}/qualified_{n:05d}"
-        write_table(new_qualified, new_q_path)
-        new_q = read_table(spark, new_q_path, schemas.QUALIFIED_RESULTS)
-        _update_cells(spark, qualified, new_q, touched, fences != new_fences, cells_path)
-        latest, qualified, fences = new_latest, new_q, new_fences
-    cells = spark.read.parquet(cells_path).select(*schemas.QUALIFIER_CELLS.names)
-    return UpsertRun(qualified, cells, len(batches))
-
-
-def _update_cells(spark: SparkSession, old_q: DataFrame, new_q: DataFrame, touched: DataFrame,
-                  everything: bool, cells_path: str) -> None:
-    """Rewrite only the year partitions of the cells that hold a changed row."""
-    if everything:
-        years_df = new_q.select("year").union(old_q.select("year")).distinct()
-    else:
-        years_df = (old_q.join(touched, "result_id", "left_semi").select("year")
-                    .union(new_q.join(touched, "result_id", "left_semi").select("year")).distinct())
-    years = [r["year"] for r in years_df.collect()]
-    if not years:
-        return
-    in_years = F.col("year").isin(*[y for y in years if y is not None])
-    if None in years:
-        in_years = in_years | F.col("year").isNull()
-    fresh = aggregates.qualifier_counts(new_q.where(in_years), aggregates.CELL_KEYS)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(cells_path))
-    # Dynamic overwrite leaves the partition of a year that has no cells any more.
-    left = {r["year"] for r in new_q.where(in_years).select("year").distinct().collect()}
-    for year in set(years) - left:
-        name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-        remove_own_folder(spark, f"{cells_path}/year={name}")
+    others = [c for c in LATEST.names if c != "result_id"]
+    return (versions.groupBy("result_id")
+            .agg(F.max(F.struct(order.alias("o"), *others)).alias("v"), F.count_if("fresh").alias("landed"),
+                 F.max(~F.col("fresh")).alias("known"))
+            .select("result_id", *[F.col(f"v.{c}").alias(c) for c in others], "landed", "known"))
+
+
+def staged_versions(latest: DataFrame) -> DataFrame:
+    """Raw versions as staged results: trimmed text, blanks NULL."""
+    text = {f.name for f in schemas.STAGED_RESULTS if f.dataType == StringType()}
+    return latest.select(*[trim_blank(c).alias(c) if c in text else F.col(c) for c in schemas.STAGED_RESULTS.names])
+
+
+class ResultStore:
+    """Judged results and qualifier cells in ``root``, kept up to date batch by batch.
+
+    ``races`` and ``standards`` are the clean calendar and standards. ``buckets`` is fixed by the first
+    batch's caller for good; choose it so that one bucket of all results suits one task.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, races: DataFrame, standards: DataFrame,
+                 rules: Rules = DEFAULT_RULES, buckets: int = 64):
+        work_root(spark)
+        self.spark, self.root, self.rules, self.buckets = spark, root.rstrip("/"), rules, buckets
+        # Every batch joins them.
+        self.races, self.standards = races.checkpoint(), standards.checkpoint()
+        last = self.log().orderBy(F.desc("batch")).first() if is_committed(spark, f"{self.root}/log") else None
+        self.state = Batch(*last) if last else Batch(-1, 0, 0, 0, 0, 0, None, None, {}, {}, {}, "")
+
+    def log(self) -> DataFrame:
+        """A row per finished batch."""
+        return self.spark.read.schema(LOG).parquet(f"{self.root}/log")
+
+    def qualified(self) -> DataFrame:
+        """The judged results after the last batch."""
+        return self._read("judged", self.state.judged, schemas.QUALIFIED_RESULTS).where(self._inside(self.state))
+
+    def cells(self) -> DataFrame:
+        """The qualifier cells after the last batch."""
+        return self._read("cells", self.state.cells, schemas.QUALIFIER_CELLS)
+
+    def aggregates(self) -> dict[str, DataFrame]:
+        """All four qualifier aggregates after the last batch; the coarser three sum up the cells."""
+        cells = self.cells()
+        return {
+            "qualifier_cells": cells, "qualifiers_by_year": aggregates.qualifiers_by_year(cells),
+            "qualifiers_by_age_gender": aggregates.qualifiers_by_age_gender(cells),
+            "qualifiers_by_race": aggregates.qualifiers_by_race(cells),
+        }
+
+    def refresh(self, batches: Iterable[tuple[int, DataFrame]]) -> None:
+        """Apply raw batches by rising number; those up to the last one in the log are left out."""
+        for number, raw in batches:
+            if number > self.state.batch:
+                self._apply(number, raw)
+
+    def _read(self, table: str, files: dict, schema: StructType, keys: Iterable | None = None) -> DataFrame:
+        paths = [f"{self.root}/{table}/{files[k]}/part={k}" for k in (files if keys is None else keys) if k in files]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._none(schema)
+
+    def _none(self, schema: StructType) -> DataFrame:
+        """No rows; Spark drops what is joined or united with them from its plans."""
+        return self.spark.range(1).where(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+    def _write(self, table: str, rows: DataFrame, name: str, part: Column) -> dict:
+        """Write ``rows`` by part; returns the new files' names by part."""
+        path = f"{self.root}/{table}/{name}"
+        rows.withColumn("part", part).repartition("part").write.partitionBy("part").parquet(path)
+        written = self.spark.read.schema(StructType([StructField("part", StringType())])).parquet(path)
+        return {r.part: name for r in written.distinct().collect()}
+
+    def _inside(self, state: Batch) -> Column:
+        if state.lower_fence is None:
+            return F.lit(False)
+        return (F.col("finish") > F.lit(state.lower_fence)) & (F.col("finish") < F.lit(state.upper_fence))
+
+    def _finish_counts(self, latest: DataFrame, sign: int) -> DataFrame:
+        parsed = cleaning.parse_result_numbers(cleaning.require_age_group(staged_versions(latest)))
+        return parsed.where("finish IS NOT NULL").groupBy("finish").agg((F.count("*") * sign).alias("n"))
+
+    def _fences(self, counts: DataFrame) -> tuple[float | None, float | None]:
+        """Exact quartiles and fences; the window runs over a row per distinct finish time, not per result."""
+        counted = counts.withColumn("up_to", F.sum("n").over(Window.orderBy("finish"))).withColumn("all", F.sum("n").over(Window.partitionBy()))
+        low, high = (F.min(F.when(F.col("up_to") >= F.lit(q) * F.col("all"), F.col("finish")))
+                     for q in (self.rules.lower_quantile, self.rules.upper_quantile))
+        q1, q3 = counted.agg(low, high).first()
+        reach = None if q1 is None else self.rules.iqr_multiplier * (q3 - q1)
+        return (None, None) if reach is None else (q1 - reach, q3 + reach)
+
+    def _apply(self, number: int, raw: DataFrame) -> None:
+        before, name = self.state, f"{number}-{uuid.uuid4().hex[:8]}"
+        bucket = F.pmod(F.xxhash64("result_id"), F.lit(self.buckets)).cast("int")
+        touched = [r.bucket for r in raw.select(bucket.alias("bucket")).distinct().collect()]
+
+        # Newest versions, in the touched buckets only.
+        old = self._read("latest", before.latest, LATEST, touched)
+        fresh = raw.select(*LATEST.names).withColumn("fresh", F.lit(True))
+        merged = newest_versions(old.withColumn("fresh", F.lit(False)).unionByName(fresh))
+        latest = before.latest | {int(k): v for k, v in self._write("latest", merged, name, bucket).items()}
+        new = self._read("latest", latest, MERGED, touched)
+        landed = F.col("landed") > 0
+        counts = new.agg(F.coalesce(F.sum("landed"), F.lit(0)), F.count_if(landed & ~F.col("known")), F.count_if(landed & F.col("known"))).first()
+
+        finishes = self.spark.read.schema(FINISHES).parquet(f"{self.root}/finishes/{before.finishes}") if before.finishes else self._none(FINISHES)
+        changed = finishes.unionByName(self._finish_counts(new, 1)).unionByName(self._finish_counts(old, -1))
+        changed.groupBy("finish").agg(F.sum("n").alias("n")).where("n > 0").write.parquet(f"{self.root}/finishes/{name}")
+        lower, upper = self._fences(self.spark.read.schema(FINISHES).parquet(f"{self.root}/finishes/{name}"))
+        after = before._replace(lower_fence=lower, upper_fence=upper)
+
+        clean = cleaning.clean_results_with_fences(staged_versions(new), float("-inf"), float("inf"), self.rules)
+        judged = qualification.judge(qualification.attach_races(clean, self.races, self.rules), self.standards, self.rules)
+        written = {int(k): v for k, v in self._write("judged", judged, name, bucket).items()}
+        judged_files = {k: v for k, v in before.judged.items() if k not in set(touched)} | written
+
+        cells = self._changed_cells(before, after, judged_files, touched, name)
+        self.state = after._replace(batch=number, latest=latest, judged=judged_files, cells=cells, finishes=name)
+        total, qualified = self.cells().agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total_runners", "qualified_runners")]).first()
+        self.state = self.state._replace(landed_rows=counts[0], new_ids=counts[1], resent_ids=counts[2], curated_rows=total, qualified_rows=qualified)
+        # One row in one file: the batch is in the log whole or not at all.
+        self.spark.createDataFrame([self.state], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def _changed_cells(self, before: Batch, after: Batch, judged: dict[int, str], touched: list[int], name: str) -> dict[str, str]:
+        """Write the years whose cells change, from the results that came, went or were judged anew."""
+        schema, was, now = schemas.QUALIFIED_RESULTS, self._inside(before), self._inside(after)
+        changes = self._read("judged", judged, schema, touched).where(now).withColumn("sign", F.lit(1)).unionByName(
+            self._read("judged", before.judged, schema, touched).where(was).withColumn("sign", F.lit(-1)))
+        if (before.lower_fence, before.upper_fence) != (after.lower_fence, after.upper_fence):
+            others = self._read("judged", judged, schema, [k for k in judged if k not in set(touched)])
+            changes = changes.unionByName(others.where(was != now).withColumn("sign", F.when(now, 1).otherwise(-1)))
+        delta = changes.groupBy(*aggregates.CELL_KEYS).agg(
+            F.sum("sign").alias("total_runners"), F.sum(F.when(F.col("qualified"), F.col("sign")).otherwise(0)).alias("qualified_runners"),
+        ).where("total_runners <> 0 OR qualified_runners <> 0").checkpoint()
+        part = F.coalesce(F.col("year").cast("string"), F.lit("none"))
+        years = [r.part for r in delta.select(part.alias("part")).distinct().collect()]
+        if not years:
+            return before.cells
+        old = self._read("cells", before.cells, schemas.QUALIFIER_CELLS, years)
+        fresh = aggregates.resum(old.unionByName(delta), aggregates.CELL_KEYS).where("total_runners > 0")
+        return {k: v for k, v in before.cells.items() if k not in years} | self._write("cells", fresh, name, part)

@@ -451,14 +451,12 @@ JOIN (SELECT race, year, min(""" + _date("race_date") + """) AS race_date FROM c
   ON r.race = e.race AND r.year = e.year
 WHERE date_diff('day', e.race_date, CAST(r.ingested_at AS DATE)) > 30""")
 NEWEST_RESULT_VERSIONS = _q("""
-SELECT result_id, athlete_id, year, race, gender, age, age_group, finish, ingested_at, versions FROM (
+SELECT result_id, athlete_id, """ + ", ".join(
+    f"{_trim(c)} AS {c}" for c in ("year", "race", "gender", "age", "age_group", "finish")) + """, ingested_at, versions FROM (
   SELECT *, count(*) OVER (PARTITION BY result_id) AS versions,
          row_number() OVER (PARTITION BY result_id ORDER BY ingested_at DESC NULLS LAST,
            source_file DESC NULLS LAST, year DESC NULLS LAST, race DESC NULLS LAST,
            gender DESC NULLS LAST, age DESC NULLS LAST, age_group DESC NULLS LAST,
            finish DESC NULLS LAST, athlete_id ASC) AS rn
-  FROM (SELECT result_id, athlete_id, """ + ", ".join(
-    f"{_trim('r.' + c)} AS {c}" for c in
-    ("source_file", "year", "race", "gender", "age", "age_group", "finish")) + """, ingested_at
-        FROM (SELECT DISTINCT * FROM runner_results) r) d) w
+  FROM (SELECT DISTINCT * FROM runner_results) d) w
 WHERE rn = 1""")

@@ -100,13 +100,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote in this run."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a table folder carries the marker of a fully committed write."""
     return _exists(spark, f"{path.rstrip('/')}/_SUCCESS")
