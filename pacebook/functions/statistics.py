@@ -1,6 +1,7 @@
 """Small numeric helpers for model summaries: normal and chi-square tail probabilities,
-and the rank check that marks aliased model terms. They work on a handful of scalars or
-on a p x p matrix, never on data rows."""
+the rank check that marks aliased model terms, and the test for a likelihood without a finite
+maximum. They work on a handful of scalars, on a p x p matrix or on the cells of one race,
+never on data rows."""
 
 from __future__ import annotations
 
@@ -86,3 +87,49 @@ def aliased_terms(gram: np.ndarray, tolerance: float = 1e-9) -> list[bool]:
             flags.append(False)
             kept.append(j)
     return flags
+
+
+def nonnegative_least_squares(a: np.ndarray, b: np.ndarray, tolerance: float = 1e-10) -> np.ndarray:
+    """The u >= 0 that brings a @ u closest to b, by active sets (Lawson and Hanson)."""
+    u = np.zeros(a.shape[1])
+    free = np.zeros(a.shape[1], dtype=bool)
+    for _ in range(30 * (a.shape[1] + 1)):
+        slope = np.where(free, -np.inf, a.T @ (b - a @ u))
+        if free.all() or slope.max() <= tolerance:
+            return u
+        free[slope.argmax()] = True
+        while True:
+            s = np.zeros_like(u)
+            s[free] = np.linalg.lstsq(a[:, free], b, rcond=None)[0]
+            blocked = free & (s <= 0)
+            if not blocked.any():
+                u = s
+                break
+            step = (u[blocked] / np.maximum(u[blocked] - s[blocked], 1e-300)).min()
+            u = u + step * (s - u)
+            free &= u > tolerance
+            u[~free] = 0.0
+    raise ArithmeticError("nonnegative least squares did not settle")
+
+
+def is_separated(x: np.ndarray, successes: np.ndarray, trials: np.ndarray) -> bool:
+    """Whether the likelihood of a binomial logit model grows without bound.
+
+    It does when some direction of the estimates moves no cell away from its outcomes and at
+    least one towards them. Cells with both outcomes allow only directions that leave them as
+    they are, so the others are looked at within those. By Stiemke's lemma there is such a
+    direction unless weights of at least one on the remaining cells cancel out.
+    ``x`` holds a row per cell and linearly independent columns.
+    """
+    x = x / np.linalg.norm(x, axis=0)
+    mixed = (successes > 0) & (successes < trials)
+    _, sizes, directions = np.linalg.svd(x[mixed], full_matrices=True)
+    unmoved = directions[int((sizes > 1e-9).sum()):].T
+    towards = np.where(successes[~mixed] > 0, 1.0, -1.0)[:, None] * (x[~mixed] @ unmoved)
+    lengths = np.linalg.norm(towards, axis=1)
+    towards = towards[lengths > 1e-9] / lengths[lengths > 1e-9, None]
+    if not towards.size:
+        return False
+    towards = np.unique(towards.round(12), axis=0)
+    rest = -towards.sum(axis=0)
+    return bool(np.linalg.norm(towards.T @ nonnegative_least_squares(towards.T, rest) - rest) > 1e-7)

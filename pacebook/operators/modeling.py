@@ -30,7 +30,9 @@ from pyspark.sql.types import (
 )
 
 from pacebook.sources.tables import work_root
-from pacebook.functions.statistics import Z_95, aliased_terms, chi2_upper_p, normal_two_sided_p
+from pacebook.functions.statistics import (
+    Z_95, aliased_terms, chi2_upper_p, is_separated, normal_two_sided_p,
+)
 
 COEFFICIENT_SCHEMA = StructType([
     StructField("term", StringType()), StructField("estimate", DoubleType()),
@@ -360,11 +362,9 @@ PER_RACE_SCHEMA = StructType([StructField("race", StringType())] + list(COEFFICI
 
 
 def _irls(x: np.ndarray, k: np.ndarray, n: np.ndarray, max_iter: int = 200,
-          tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray] | None:
-    """Newton / IRLS fit of a weighted binomial logit: estimates and their covariance.
-
-    None when fitted probabilities run to 0 or 1, so that no finite maximum exists. A fit that
-    neither settles nor does so raises :class:`NotConverged`."""
+          tol: float = 1e-10) -> tuple[np.ndarray, np.ndarray]:
+    """Newton / IRLS fit of a weighted binomial logit that has a finite maximum: estimates and
+    their covariance. A fit that does not settle raises :class:`NotConverged`."""
     mu = (k + 0.5) / (n + 1.0)
     eta = np.log(mu / (1.0 - mu))
     dev_old = None
@@ -375,8 +375,7 @@ def _irls(x: np.ndarray, k: np.ndarray, n: np.ndarray, max_iter: int = 200,
         beta = np.linalg.solve(xtwx, x.T @ (w * z))
         eta = x @ beta
         mu = 1.0 / (1.0 + np.exp(-eta))
-        if np.any(mu <= 1e-12) or np.any(mu >= 1.0 - 1e-12):
-            return None
+        mu = np.clip(mu, 1e-12, 1.0 - 1e-12)
         with np.errstate(divide="ignore", invalid="ignore"):
             dev = 2.0 * np.sum(np.where(k > 0, k * np.log(k / (n * mu)), 0.0)
                                + np.where(n - k > 0, (n - k) * np.log((n - k) / (n - n * mu)), 0.0))
@@ -397,30 +396,20 @@ def _race_model(cells: pd.DataFrame) -> pd.DataFrame:
         return empty
     k = cells["successes"].to_numpy(dtype=float)
     n = cells["total_runners"].to_numpy(dtype=float)
-    names, cols, factors = ["intercept", "year"], [np.ones(len(cells)), cells["year"].to_numpy(float) - cells["year"].min()], ["", ""]
+    names = ["intercept", "year"]
+    cols = [np.ones(len(cells)), cells["year"].to_numpy(float) - cells["year"].min()]
     for factor in ("gender", "age_group"):
         for level in sorted(cells[factor].unique())[1:]:
             names.append(f"{factor}[{level}]")
             cols.append((cells[factor] == level).to_numpy(float))
-            factors.append(factor)
     names.append("new_standard[true]")
     cols.append(cells["era"].to_numpy(float))
-    factors.append("era")
     x_all = np.column_stack(cols)
     aliased = aliased_terms(x_all.T @ x_all)
-    for factor in ("gender", "age_group", "era"):
-        if not any(f == factor and not a for f, a in zip(factors, aliased)):
-            continue
-        sums = pd.DataFrame({"key": cells[factor], "k": k, "f": n - k}).groupby("key").sum()
-        if ((sums["k"] == 0) | (sums["f"] == 0)).any():
-            return empty
-    if k.sum() == 0 or (n - k).sum() == 0:
-        return empty
     active = [i for i, a in enumerate(aliased) if not a]
-    fitted = _irls(x_all[:, active], k, n)
-    if fitted is None:
+    if is_separated(x_all[:, active], k, n):
         return empty
-    beta, cov = fitted
+    beta, cov = _irls(x_all[:, active], k, n)
     if not aliased[1]:  # years were counted from the race's first
         back = np.eye(len(beta))
         back[0, 1] = -float(cells["year"].min())

@@ -149,3 +149,44 @@ def test_era_that_follows_the_year_is_aliased():
         fitted = _race_model(cells).set_index("term")
         assert bool(fitted.loc["new_standard[true]", "aliased"])
         assert fitted["std_error"].drop("new_standard[true]").notna().all()
+
+
+def _race_cells(rows):
+    import pandas as pd
+
+    return pd.DataFrame([("Race", *r) for r in rows],
+                        columns=["race", "year", "gender", "age_group", "era", "total_runners", "successes"])
+
+
+def test_groups_that_always_or_never_qualify_have_no_finite_maximum():
+    # Every single level has both outcomes; only gender and band together tell them apart.
+    cells = [(2023, "F", "20-24", 0, 50, 50), (2023, "F", "25-29", 0, 50, 20), (2023, "M", "20-24", 0, 50, 20)]
+    fitted = modeling._race_model(_race_cells([*cells, (2023, "M", "25-29", 0, 50, 0)]))
+    assert fitted[["term", "estimate"]].values.tolist() == [["intercept", None]]
+    fitted = modeling._race_model(_race_cells([*cells, (2023, "M", "25-29", 0, 50, 1)])).set_index("term")
+    assert fitted["std_error"].drop(["year", "new_standard[true]"]).between(0, 10).all()
+
+
+def test_separation_agrees_with_a_search_over_all_directions():
+    import itertools
+
+    import numpy as np
+
+    from pacebook.functions.statistics import is_separated
+
+    # With values 0 and 1 in three columns, a separating direction can be found among small whole numbers.
+    directions = np.array([d for d in itertools.product(range(-4, 5), repeat=3) if any(d)], dtype=float)
+    random = np.random.default_rng(7)
+    seen = set()
+    for _ in range(400):
+        x = np.column_stack([np.ones(6), random.integers(0, 2, (6, 2))]).astype(float)
+        if np.linalg.matrix_rank(x) < 3:
+            continue
+        trials = np.full(6, 3.0)
+        successes = random.choice([0.0, 0.0, 1.0, 3.0, 3.0], 6)
+        moves = directions @ x.T
+        ok = np.where(successes == 3, moves >= 0, np.where(successes == 0, moves <= 0, moves == 0))
+        expected = bool((ok.all(axis=1) & (moves != 0).any(axis=1)).any())
+        assert is_separated(x, successes, trials) == expected
+        seen.add(expected)
+    assert seen == {True, False}
