@@ -443,7 +443,7 @@ def stream_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     q = results_stream.start_arrival_counts(
         results_stream.landed_results(spark, base_dir, RESULTS_FILE), f"{run}/arrivals",
         f"{run}/checkpoint")
-    q.awaitTermination()
+    results_stream.await_complete_counts(q)
     closed = spark.read.parquet(f"{run}/arrivals").select("arrival_date", "race", "landed", "result_ids")
     last_closed = closed.agg(F.max("arrival_date")).first()[0]
     open_days = results_stream.open_day_counts(read_source(spark, base_dir, "runner_results"),

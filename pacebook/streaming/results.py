@@ -109,6 +109,24 @@ def start_arrival_counts(results: DataFrame, out_dir: str, checkpoint: str,
                   .outputMode("append").option("path", out_dir), checkpoint, available_now)
 
 
+class LateRows(RuntimeError):
+    """Rows landed after the watermark had passed their day, so the stream left them out."""
+
+
+def await_complete_counts(query: StreamingQuery, check_seconds: float = 5.0) -> None:
+    """Wait for a stream with a watermark to end; raise :class:`LateRows` as soon as a batch
+    reports dropped rows. Progress is read often, as Spark keeps only the newest reports."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(check_seconds)
+        late = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress
+                   for state in batch.stateOperators)
+        if late:
+            query.stop()
+            raise LateRows(f"{late} groups of rows landed too late to be counted; count their days again in batch, "
+                           "or allow more lateness")
+
+
 def open_day_counts(raw_results: DataFrame, after: object) -> DataFrame:
     """Arrival counts, computed in batch, for days later than ``after`` (all days when it
     is None): the days a stream has not closed yet."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pacebook.operators import cleaning, staging
@@ -60,3 +61,16 @@ def test_judged_stream_matches_batch_and_dedups_across_batches(spark, small_dir)
     assert normalised(spark.read.parquet(f"{base}/q").collect()) == normalised(batch.collect())
     by_year = aggregates.qualifiers_by_year(aggregates.qualifier_cells(batch))
     assert normalised(spark.read.parquet(f"{base}/by_year").collect()) == normalised(by_year.collect())
+
+
+def test_rows_later_than_the_watermark_are_reported(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="stream-")
+    # The newest quarter lands first, so the oldest comes long after its days were closed.
+    for parts in ([4], [1]):
+        _land(spark, small_dir, f"{base}/landing", parts)
+        query = rs.start_arrival_counts(rs.landed_results(spark, f"{base}/landing"), f"{base}/days", f"{base}/ck")
+        if parts == [4]:
+            rs.await_complete_counts(query)
+        else:
+            with pytest.raises(rs.LateRows):
+                rs.await_complete_counts(query)
