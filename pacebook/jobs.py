@@ -176,25 +176,15 @@ def missing_age_group_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_step_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
-    cur = _curated(spark, base_dir)
-    distinct = cleaning.distinct_rows(cur.staged_results)
-    with_band = cleaning.require_age_group(distinct)
-    parsed = cleaning.parse_result_numbers(with_band)
-    inside = cleaning.inside_fences(parsed, cleaning.finish_fences(parsed))
-    floored = inside.where(F.col("finish") >= F.lit(DEFAULT_RULES.floor_seconds))
-    return profiling.step_counts([
-        ("results", "staged", cur.staged_results),
-        ("results", "distinct", distinct),
-        ("results", "with_age_group", with_band),
-        ("results", "inside_fences", inside),
-        ("results", "at_or_above_floor", floored),
-        ("results", "valid_gender", cur.clean_results),
-        ("results", "qualified", cur.qualified_results.where(F.col("qualified"))),
-        ("races", "staged", cur.staged_races),
-        ("races", "distinct", cleaning.distinct_rows(cur.staged_races)),
-        ("standards", "staged", cur.staged_standards),
-        ("standards", "distinct", cleaning.distinct_rows(cur.staged_standards)),
-    ])
+    judged = cleaning.judged_rows(ingest_results(spark, base_dir))
+    joined = qualification.attach_races(cleaning.accepted_rows(judged), clean_races(spark, base_dir))
+    finishes = qualification.judge(joined, clean_standards(spark, base_dir))
+    qualified = finishes.agg(F.count_if("qualified").alias("qualified"))
+    return profiling.step_counts({
+        "results": cleaning.step_totals(judged).withColumn("qualified", qualified.scalar()),
+        "races": profiling.repeat_totals(ingest_races(spark, base_dir)),
+        "standards": profiling.repeat_totals(ingest_standards(spark, base_dir)),
+    })
 
 
 def preview_stage(spark: SparkSession, base_dir: str) -> DataFrame:

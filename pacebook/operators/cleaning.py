@@ -145,31 +145,82 @@ def clean_standards(staged_standards: DataFrame) -> DataFrame:
         lenient_int("limit_2026").alias("limit_2026"))
 
 
-def quarantine(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+# The rules a distinct staged row can fail, in the order in which they are tried.
+REJECTIONS = ("no_age_group", "unparsable_finish", "outside_fences", "below_floor", "invalid_gender")
+COPIES_PER_ARRAY = 10_000
+
+
+def counted_rows(staged: DataFrame) -> DataFrame:
+    """Each distinct staged row once, with its number of copies and its finish in seconds.
+
+    Clean rows, rejected rows and step counts all follow from this frame. Map-side partial
+    aggregation keeps the copies of a row repeated very often out of the shuffle.
+    """
+    return staged.groupBy(*staged.columns).agg(
+        F.count(F.lit(1)).alias("_copies"), F.max(lenient_int("finish")).alias("_seconds"))
+
+
+def counted_fences(counted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The fences of :func:`counted_rows`. Age group and copies are tested in one expression, so
+    no filter slides below the grouping and the quartiles share its shuffle with other readers."""
+    banded = counted.where(F.when(F.col("_copies") > 0, F.col("age_group").isNotNull()))
+    return finish_fences(banded.select(F.col("_seconds").alias("finish")), rules)
+
+
+def with_rejection(counted: DataFrame, lower: Column, upper: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Adds ``_reason``: the first rule that a row fails, NULL for clean rows. Without fences (NULL)
+    every parsed finish counts as outside."""
+    seconds = F.col("_seconds")
+    failed = (F.col("age_group").isNull(), seconds.isNull(),
+              ~F.coalesce((seconds > lower) & (seconds < upper), F.lit(False)),
+              seconds < F.lit(rules.floor_seconds),
+              ~F.coalesce(F.col("gender").isin(*rules.valid_genders), F.lit(False)))
+    return counted.withColumn("_reason", F.coalesce(*[F.when(f, F.lit(r)) for f, r in zip(failed, REJECTIONS)]))
+
+
+def accepted_rows(judged: DataFrame) -> DataFrame:
+    """Clean results among the rows of :func:`with_rejection`. The test reads the copies for the
+    same reason as in :func:`counted_fences`."""
+    clean = F.when(F.col("_copies") > 0, F.col("_reason").isNull())
+    kept = judged.where(clean).drop("finish").withColumnRenamed("_seconds", "finish")
+    return kept.withColumns({c: lenient_int(c) for c in ("year", "age")}).select(*CLEAN_RESULT_COLUMNS)
+
+
+def rejected_rows(judged: DataFrame) -> DataFrame:
     """Every staged row that cleaning removes, once, with the first rule it failed.
 
-    Repeats are counted per identical staged row with map-side partial aggregation, so a
-    row repeated very many times never gathers its copies in one task; the extra copies
-    come back as 'duplicate' rows generated from the count.
+    Extra copies come back as 'duplicate' rows, generated from the count in arrays of bounded
+    length, so a row may be repeated any number of times.
     """
-    cols = list(staged.columns)
-    counted = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    duplicates = (
-        counted.where(F.col("_copies") > 1)
-        .select(*cols, F.explode(F.array_repeat(F.lit("duplicate"),
-                                                (F.col("_copies") - 1).cast("int"))).alias("reason"))
-    )
-    distinct_staged = counted.drop("_copies")
-    parsed = parse_result_numbers(require_age_group(distinct_staged))
-    lower, upper = fence_values(finish_fences(parsed, rules))
-    finish = lenient_int("finish")
-    reason = (
-        F.when(F.col("age_group").isNull(), F.lit("no_age_group"))
-        .when(finish.isNull(), F.lit("unparsable_finish"))
-        .when(~((finish > lower) & (finish < upper)) | lower.isNull(), F.lit("outside_fences"))
-        .when(finish < F.lit(rules.floor_seconds), F.lit("below_floor"))
-        .when(~F.col("gender").isin(*rules.valid_genders) | F.col("gender").isNull(),
-              F.lit("invalid_gender"))
-    )
-    rejected = distinct_staged.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return duplicates.unionByName(rejected)
+    staged = [c for c in judged.columns if c not in ("_copies", "_seconds", "_reason")]
+    size = F.lit(COPIES_PER_ARRAY)
+    full, rest = F.floor((F.col("_copies") - 1) / size), ((F.col("_copies") - 1) % size).cast("int")
+    groups = F.concat(F.array(F.struct(F.col("_reason").alias("reason"), F.col("_reason").isNotNull().cast("int").alias("n")),
+                              F.struct(F.lit("duplicate").alias("reason"), rest.alias("n"))),
+                      F.array_repeat(F.struct(F.lit("duplicate").alias("reason"), size.alias("n")), full.cast("int")))
+    return (judged.where((F.col("_copies") > 1) | F.col("_reason").isNotNull())
+            .select(*staged, F.explode(groups).alias("_group"))
+            .select(*staged, F.explode(F.array_repeat("_group.reason", F.col("_group.n"))).alias("reason")))
+
+
+def step_totals(judged: DataFrame) -> DataFrame:
+    """Rows left after each cleaning step, one column per step, in one aggregate."""
+    def passed(rules_tried: int) -> Column:
+        failed = F.coalesce(F.col("_reason").isin(*REJECTIONS[:rules_tried]), F.lit(False))
+        return F.count_if(~failed)
+
+    return judged.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("staged"), F.count(F.lit(1)).alias("distinct"),
+        passed(1).alias("with_age_group"), passed(3).alias("inside_fences"),
+        passed(4).alias("at_or_above_floor"), passed(5).alias("valid_gender"))
+
+
+def judged_rows(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct staged rows with the first cleaning rule each fails, by one shuffle."""
+    counted = counted_rows(staged)
+    return with_rejection(counted, *fence_values(counted_fences(counted, rules)), rules)
+
+
+def quarantine(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every staged row that cleaning removes, with the reason (see :func:`rejected_rows`)."""
+    return rejected_rows(judged_rows(staged, rules))

@@ -5,6 +5,8 @@ are fused into a single ``agg`` instead of one action per count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -66,22 +68,22 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return one_row.select(F.inline(rows))
 
 
-def step_counts(steps: list[tuple[str, str, DataFrame]]) -> DataFrame:
-    """(table_name, step, step_order, row_count) from (table, step, frame) triples.
+def step_counts(totals: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, step, step_order, row_count) from one row of totals per table, whose columns
+    are the table's steps in order."""
+    parts = [
+        row.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(step).alias("step"), F.lit(n).alias("step_order"),
+                     F.col(step).alias("row_count"))
+            for n, step in enumerate(row.columns, start=1)])))
+        for table, row in totals.items()]
+    return reduce(DataFrame.unionByName, parts)
 
-    Each frame is counted by its own aggregate; the union runs them as one job.
-    """
-    parts = []
-    order: dict[str, int] = {}
-    for table, step, frame in steps:
-        order[table] = order.get(table, 0) + 1
-        parts.append(frame.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.lit(step).alias("step"),
-            F.lit(order[table]).cast("int").alias("step_order"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def repeat_totals(staged: DataFrame) -> DataFrame:
+    """Rows of a staged table and its distinct rows, from one grouping."""
+    return staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("staged"), F.count(F.lit(1)).alias("distinct"))
 
 
 def outlier_counts(parsed: DataFrame, fences: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 ``curate`` returns the lazy DataFrames of every stage. ``build_curated`` writes them under a
 root folder the caller names, each stage reading the previous stage's written table, so
 every hand-off cuts the lineage and a lost executor only recomputes from the last table.
-The distinct results are checkpointed once, because the quartiles and the fence filter
-both read them and would otherwise repeat the dedup shuffle.
+The distinct results are checkpointed once, because the quartiles, the clean rows, the
+rejected rows and the step counts all read them and would otherwise repeat the dedup shuffle.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacebook import schemas
@@ -84,32 +84,15 @@ def build_curated(spark: SparkSession, raw: RawTables, root: str,
     staged_standards = _write_and_read(spark, staging.stage_standards(raw.standards), root,
                                        "staged_standards")
 
-    # Results cleaning, with the row counts after each step observed during the write.
-    distinct = cleaning.distinct_rows(staged_results).checkpoint(eager=True)
-    parsed = cleaning.parse_result_numbers(cleaning.require_age_group(distinct))
-    # One row of quartiles and fences; applied as literals so the filter needs no subquery.
-    fence_row = cleaning.finish_fences(parsed, rules).collect()
-    if fence_row:
-        lower, upper = fence_row[0]["lower_fence"], fence_row[0]["upper_fence"]
-        fenced = parsed.where((F.col("finish") > F.lit(lower)) & (F.col("finish") < F.lit(upper)))
-    else:
-        fenced = parsed.where(F.lit(False))
-    inside_obs, floor_obs, gender_obs = Observation("inside"), Observation("floor"), Observation("gender")
-    inside = fenced.observe(inside_obs, F.count(F.lit(1)).alias("n"))
-    floored = inside.where(F.col("finish") >= F.lit(rules.floor_seconds)).observe(
-        floor_obs, F.count(F.lit(1)).alias("n"))
-    kept = floored.where(F.col("gender").isin(*rules.valid_genders)).observe(
-        gender_obs, F.count(F.lit(1)).alias("n"))
-    clean_results = _write_and_read(spark, kept.select(*cleaning.CLEAN_RESULT_COLUMNS), root,
-                                    "clean_results")
-    write_table(cleaning.quarantine(staged_results, rules), f"{root}/quarantined_results")
-    counts = distinct.agg(F.count(F.lit(1)).alias("d"),
-                          F.count_if(F.col("age_group").isNotNull()).alias("a")).first()
-    step_counts = {
-        "distinct": counts["d"], "with_age_group": counts["a"],
-        "inside_fences": inside_obs.get.get("n", 0), "at_or_above_floor": floor_obs.get.get("n", 0),
-        "valid_gender": gender_obs.get.get("n", 0),
-    }
+    # Clean rows, rejected rows and step counts come from one grouping of the staged results.
+    counted = cleaning.counted_rows(staged_results).checkpoint(eager=True)
+    fence_row = cleaning.counted_fences(counted, rules).first()
+    fences = fence_row.asDict() if fence_row else {}
+    lower, upper = (F.lit(fences.get(f"{side}_fence")).cast("double") for side in ("lower", "upper"))
+    judged = cleaning.with_rejection(counted, lower, upper, rules)
+    clean_results = _write_and_read(spark, cleaning.accepted_rows(judged), root, "clean_results")
+    write_table(cleaning.rejected_rows(judged), f"{root}/quarantined_results")
+    step_counts = cleaning.step_totals(judged).first().asDict()
 
     clean_races = _write_and_read(spark, cleaning.clean_races(staged_races, rules), root, "clean_races")
     clean_standards = _write_and_read(spark, cleaning.clean_standards(staged_standards), root,
@@ -120,5 +103,4 @@ def build_curated(spark: SparkSession, raw: RawTables, root: str,
         spark, qualification.judge(race_results, clean_standards, rules), root, "qualified_results")
     tables = Curated(staged_results, staged_races, staged_standards, clean_results, clean_races,
                      clean_standards, race_results, qualified)
-    fence_values = fence_row[0].asDict() if fence_row else {}
-    return CuratedRun(tables, step_counts, fence_values)
+    return CuratedRun(tables, step_counts, fences)

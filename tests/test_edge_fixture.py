@@ -167,3 +167,10 @@ def test_sorted_reports_keep_their_order(spark):
     )
     sizes = [r.total_runners for r in aggregates.qualifiers_by_race(cells).collect()]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_a_row_repeated_very_often_comes_back_as_often(spark):
+    columns = ["result_id", "athlete_id", *staging.RESULT_COLUMNS[2:]]
+    row = spark.range(25_001).select(*[F.lit("7").alias(c) for c in columns])
+    reasons = {r["reason"]: r["count"] for r in cleaning.quarantine(row).groupBy("reason").count().collect()}
+    assert reasons == {"duplicate": 25_000, "outside_fences": 1}

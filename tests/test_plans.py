@@ -52,3 +52,13 @@ def test_quartiles_reuse_the_shuffle_of_cleaning(spark, small_dir, adaptive):
                 assert plan.count("FileScan parquet [result_id") == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("job", [jobs.result_quarantine, jobs.cleaning_step_counts])
+def test_results_are_grouped_once(spark, small_dir, job):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _plan(job(spark, small_dir)).count("FileScan parquet [result_id") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
