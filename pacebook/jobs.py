@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pacebook.operators import (
-    aggregates, analysis, approximate, cleaning, courses, modeling, profiling, qualification, quality,
-    reports, staging,
+    aggregates, analysis, approximate, cleaning, courses, hypotheses, modeling, profiling, qualification,
+    quality, reports, staging,
 )
 from pacebook.plans import analytics as analytics_plan
 from pacebook.plans import curated as curated_plan
@@ -270,6 +270,15 @@ def entry_cutoff_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.entry_cutoff_curve(cur.race_results, cur.clean_standards)
 
 
+def entry_take_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    cur = _curated(spark, base_dir)
+    return analysis.entry_take_up(cur.race_results, cur.clean_standards, cur.clean_results)
+
+
+def races_to_first_qualification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.races_to_first_qualification(qualified_results(spark, base_dir))
+
+
 def qualification_rate_by_course_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.qualification_rate_by_course_month(qualified_results(spark, base_dir))
 
@@ -339,6 +348,11 @@ def glm_with_race_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.glm_coefficients(spark, _model(spark, base_dir, with_race=True))
 
 
+def hypothesis_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether race location, year and age group each matter for qualifying."""
+    return hypotheses.hypothesis_tests(spark, qualified_results(spark, base_dir))
+
+
 def glm_likelihood_ratio_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.glm_likelihood_ratio_tests(spark, _model(spark, base_dir))
 

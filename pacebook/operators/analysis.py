@@ -87,21 +87,27 @@ def standards_change_impact(clean_results: DataFrame, clean_standards: DataFrame
         F.count_if(old & ~new).alias("lost"), F.count_if(new & ~old).alias("gained"))
 
 
-def entry_cutoff_curve(race_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
-    """Athletes who beat their limit by at least each whole number of minutes, per entry year.
+def entry_margins(race_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
+    """Each qualified athlete's best margin per entry year, in whole minutes under the limit.
 
-    Races from September two years before an entry year to August of the year before count for
-    it, and each athlete's best margin there. Finishes are reduced to athletes, and those to
-    minutes, before the windows, which hold one row per minute.
+    Races from September two years before an entry year to August of the year before count for it.
     """
     date = F.col("race_date")
     margin = limit_in_force(F.col("new_standard")) - F.col("finish")
-    best = (attach_standards(race_results, clean_standards)
+    return (attach_standards(race_results, clean_standards)
             .select("athlete_id", (F.year(date) + F.when(F.month(date) >= 9, 2).otherwise(1)).alias("entry_year"),
                     margin.alias("margin"))
             .where((F.col("margin") > 0) & F.col("athlete_id").isNotNull())
-            .groupBy("entry_year", "athlete_id").agg(F.max("margin").alias("margin")))
-    minutes = best.groupBy("entry_year", F.floor(F.col("margin") / 60).cast("int").alias("minute")).agg(
+            .groupBy("entry_year", "athlete_id").agg(F.floor(F.max("margin") / 60).cast("int").alias("minute")))
+
+
+def entry_cutoff_curve(race_results: DataFrame, clean_standards: DataFrame) -> DataFrame:
+    """Athletes who beat their limit by at least each whole number of minutes, per entry year.
+
+    Finishes are reduced to athletes, and those to minutes, before the windows, which hold one
+    row per minute.
+    """
+    minutes = entry_margins(race_results, clean_standards).groupBy("entry_year", "minute").agg(
         F.count(F.lit(1)).alias("n"))
     rising = Window.partitionBy("entry_year").orderBy("minute")
     from_here = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -111,6 +117,42 @@ def entry_cutoff_curve(race_results: DataFrame, clean_standards: DataFrame) -> D
             .select("entry_year", F.explode(F.sequence("first", "minute")).alias("buffer_minutes"), "athletes"))
 
 
+def entry_take_up(race_results: DataFrame, clean_standards: DataFrame, clean_results: DataFrame,
+                  entry_race: str = "Boston Marathon") -> DataFrame:
+    """Qualified athletes per entry year and minutes under their limit, and how many of them then
+    ran ``entry_race`` that year. Years without a finish there are left out."""
+    entrants = clean_results.where(F.col("race") == entry_race).select(
+        F.col("year").alias("entry_year"), "athlete_id", F.lit(True).alias("ran")).distinct()
+    margins = entry_margins(race_results, clean_standards).join(
+        entrants.select("entry_year").distinct(), "entry_year", "left_semi")
+    ran = F.count_if("ran")
+    return (margins.join(entrants, ["entry_year", "athlete_id"], "left")
+            .groupBy("entry_year", F.col("minute").alias("buffer_minutes"))
+            .agg(F.count(F.lit(1)).alias("qualified_athletes"), ran.alias("ran"),
+                 (ran / F.count(F.lit(1))).alias("take_up")))
+
+
+def races_to_first_qualification(judged: DataFrame) -> DataFrame:
+    """Of the athletes who start an n-th race without having qualified, how many qualify there,
+    and the share expected to have qualified by then if all kept racing (a Kaplan-Meier estimate,
+    so athletes who stop early count only for the races they ran).
+
+    All finishes of an athlete on one day are one race. The last window holds one row per race
+    number.
+    """
+    races = judged.where(F.col("race_date").isNotNull()).groupBy("athlete_id", "race_date").agg(
+        F.max("qualified").alias("qualified"))
+    in_order = Window.partitionBy("athlete_id").orderBy("race_date")
+    earlier = F.max("qualified").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbers = (races.select("qualified", F.row_number().over(in_order).alias("race_number"), earlier.alias("earlier"))
+               .where(~F.coalesce("earlier", F.lit(False)))
+               .groupBy("race_number").agg(F.count(F.lit(1)).alias("at_risk"),
+                                           F.count_if("qualified").alias("first_qualified"))
+               .withColumn("chance", F.col("first_qualified") / F.col("at_risk")))
+    so_far = Window.orderBy("race_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return numbers.withColumn("share_qualified", 1 - F.product(1 - F.col("chance")).over(so_far))
+
+
 def qualification_rate_by_course_month(judged: DataFrame) -> DataFrame:
     """Rate per calendar month of the race, beside the rate that the month's places alone would
     give: the mean over its finishes of their state's rate in all months. Finishes without a race

@@ -61,10 +61,11 @@ class NotConverged(RuntimeError):
     """The iteratively reweighted least squares fit reached its iteration cap."""
 
 
-def glm_design(cells: DataFrame) -> DataFrame:
-    """Model cells with a known era: successes, failures and predictors per cell."""
+def glm_design(cells: DataFrame, *keys: str) -> DataFrame:
+    """Model cells with a known era: successes, failures and predictors per cell, after any
+    further ``keys`` of the cells."""
     return (cells.where(F.col("new_standard").isNotNull())
-            .select("year", "gender", "age_group", "race", "new_standard",
+            .select(*keys, "year", "gender", "age_group", "race", "new_standard",
                     F.when(F.col("new_standard"), 1).otherwise(0).cast("int").alias("era"),
                     "total_runners", F.col("qualified_runners").alias("successes"),
                     (F.col("total_runners") - F.col("qualified_runners")).alias("failures")))
@@ -98,7 +99,7 @@ def model_terms(levels: dict[str, list[str]], with_race: bool = False) -> list[T
     return terms
 
 
-def _nonzero_entries(levels: dict[str, list[str]], terms: list[Term]) -> Column:
+def nonzero_entries(levels: dict[str, list[str]], terms: list[Term]) -> Column:
     """Array of (index, value) for the nonzero design entries of a cell: at most one per
     factor, found by the level's position instead of testing every dummy column."""
     index = {t.name: i for i, t in enumerate(terms)}
@@ -120,15 +121,21 @@ def _nonzero_entries(levels: dict[str, list[str]], terms: list[Term]) -> Column:
 def gram_matrix(design: DataFrame, levels: dict[str, list[str]], terms: list[Term]) -> np.ndarray:
     """X'X of the design, aggregated on Spark from the products of each cell's nonzero
     entries; only the p x p sums reach the driver."""
-    e = design.select(_nonzero_entries(levels, terms).alias("e"))
-    pairs = (e.select(F.explode("e").alias("a"), "e")
-             .select("a", F.explode("e").alias("b"))
+    entries = design.select(nonzero_entries(levels, terms).alias("entries"))
+    return centred_year(sum_of_products(entries, len(terms)), [t.name for t in terms])
+
+
+def sum_of_products(vectors: DataFrame, size: int, weight: Column | None = None) -> np.ndarray:
+    """The weighted sum of v v' over sparse vectors, given as an array ``entries`` of (i, v)."""
+    pairs = (vectors.select((F.lit(1.0) if weight is None else weight).alias("w"), "entries",
+                            F.explode("entries").alias("a"))
+             .select("w", "a", F.explode("entries").alias("b"))
              .groupBy(F.col("a.i").alias("i"), F.col("b.i").alias("j"))
-             .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("s")))
-    g = np.zeros((len(terms), len(terms)))
+             .agg(F.sum(F.col("w") * F.col("a.v") * F.col("b.v")).alias("s")))
+    total = np.zeros((size, size))
     for r in pairs.collect():
-        g[r["i"], r["j"]] = r["s"]
-    return centred_year(g, [t.name for t in terms])
+        total[r["i"], r["j"]] = r["s"]
+    return total
 
 
 def centred_year(gram: np.ndarray, names: list[str]) -> np.ndarray:
@@ -174,14 +181,17 @@ class BinomialFit:
     features: DataFrame
 
 
+def model_features(terms: list[Term], aliased: list[bool]) -> Column:
+    """Vector of the non-aliased terms but the intercept, which is Spark's own."""
+    slopes = [t.value for t, a in zip(terms, aliased) if not a and t.name != "intercept"]
+    return array_to_vector(F.array(*slopes) if slopes else F.array().cast("array<double>"))
+
+
 def fit_binomial(design: DataFrame, terms: list[Term], aliased: list[bool]) -> BinomialFit:
     """Fit the non-aliased terms with Spark ML; the intercept is Spark's own, which centres
     the normal equations and keeps them well conditioned with a raw calendar year."""
-    slopes = [t for t, a in zip(terms, aliased) if not a and t.name != "intercept"]
-    features = (F.array(*[t.value for t in slopes]) if slopes
-                else F.array().cast("array<double>"))
     data = design.select(
-        "*", array_to_vector(features).alias("_features"),
+        "*", model_features(terms, aliased).alias("_features"),
         (F.col("successes").cast("double") / F.col("total_runners").cast("double")).alias("_rate"))
     glr = GeneralizedLinearRegression(
         family="binomial", link="logit", fitIntercept=True, maxIter=MAX_ITERATIONS, tol=1e-6,
@@ -207,7 +217,7 @@ def fit_binomial(design: DataFrame, terms: list[Term], aliased: list[bool]) -> B
             errors.append(se[k])
             k += 1
     return BinomialFit(terms, aliased, estimates, errors, float(summary.deviance),
-                       float(summary.aic), len(slopes) + 1, model, data)
+                       float(summary.aic), len(coef), model, data)
 
 
 def coefficient_rows(fit: BinomialFit) -> list[tuple]:

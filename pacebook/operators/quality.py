@@ -164,3 +164,24 @@ def latest_result_versions(raw_results: DataFrame) -> DataFrame:
         "result_id", F.col("v.athlete_id").alias("athlete_id"),
         *[F.col(f"v.{c}").alias(c) for c in ("year", "race", "gender", "age", "age_group", "finish")],
         F.col("v.k.ingested_at").alias("ingested_at"), "versions")
+
+
+def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Result ids whose judged rows differ between two states of the same table.
+
+    Equal rows are first counted together on each side, so repeats count and NULL equals NULL; a
+    result id sent very often then has few rows left to gather.
+    """
+    columns = before.columns
+    sides = before.withColumn("_later", F.lit(0)).unionByName(after.withColumn("_later", F.lit(1)))
+    rows = sides.groupBy(*columns).agg(F.count_if(F.col("_later") == 0).alias("_before"),
+                                       F.count_if(F.col("_later") == 1).alias("_after"))
+    per_id = rows.groupBy("result_id").agg(
+        F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"),
+        F.max(F.when(F.col("_before") > 0, F.col("qualified"))).alias("qualified_before"),
+        F.max(F.when(F.col("_after") > 0, F.col("qualified"))).alias("qualified_after"),
+        F.max(F.col("_before") != F.col("_after")).alias("_differs"))
+    change = (F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed")
+              .otherwise("changed"))
+    return per_id.where("_differs").select("result_id", change.alias("change"), "rows_before", "rows_after",
+                                           "qualified_before", "qualified_after")

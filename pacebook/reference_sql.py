@@ -377,6 +377,31 @@ FROM (SELECT CAST(year(race_date + INTERVAL 4 MONTH) + 1 AS INTEGER) AS entry_ye
       GROUP BY 1, 2) b, range(2000) m(minute)
 WHERE b.margin >= 60 * m.minute
 GROUP BY b.entry_year, m.minute""")
+TAKE_UP_BY_BUFFER = _q("""
+SELECT entry_year, CAST(margin // 60 AS INTEGER) AS buffer_minutes, CAST(count(*) AS BIGINT) AS qualified_athletes,
+       CAST(count(*) FILTER (WHERE ran) AS BIGINT) AS ran, avg(CAST(ran AS INTEGER)) AS take_up
+FROM (SELECT entry_year, margin, EXISTS (SELECT 1 FROM clean_results c WHERE c.race = 'Boston Marathon'
+                                           AND c.year = b.entry_year AND c.athlete_id = b.athlete_id) AS ran
+      FROM (SELECT CAST(year(race_date + INTERVAL 4 MONTH) + 1 AS INTEGER) AS entry_year, athlete_id,
+                   max(CASE WHEN new_standard THEN limit_2026 ELSE limit_2020 END - finish) AS margin
+            FROM judged
+            WHERE finish < CASE WHEN new_standard THEN limit_2026 WHEN NOT new_standard THEN limit_2020 END
+            GROUP BY 1, 2) b
+      WHERE entry_year IN (SELECT year FROM clean_results WHERE race = 'Boston Marathon')) t
+GROUP BY entry_year, margin // 60""")
+CHANCES_BY_RACE_NUMBER = _q(""", numbered AS (
+  SELECT athlete_id, qualified, row_number() OVER (PARTITION BY athlete_id ORDER BY race_date) AS n
+  FROM (SELECT athlete_id, race_date, bool_or(qualified) AS qualified FROM qualified_results
+        WHERE race_date IS NOT NULL GROUP BY athlete_id, race_date) r),
+chances AS (
+  SELECT n, count(*) AS at_risk, count(*) FILTER (WHERE qualified) AS passed
+  FROM numbered a JOIN (SELECT athlete_id, min(n) FILTER (WHERE qualified) AS first FROM numbered GROUP BY athlete_id) f
+    USING (athlete_id)
+  WHERE first IS NULL OR n <= first GROUP BY n)
+SELECT CAST(n AS INTEGER) AS race_number, CAST(at_risk AS BIGINT) AS at_risk, CAST(passed AS BIGINT) AS first_qualified,
+       passed / at_risk AS chance,
+       1 - (SELECT product(1 - b.passed / b.at_risk) FROM chances b WHERE b.n <= c.n) AS share_qualified
+FROM chances c""")
 RATES_BY_MONTH = _q("""
 SELECT CAST(month(race_date) AS INTEGER) AS race_month, CAST(count(*) AS BIGINT) AS total_runners,
        CAST(count(*) FILTER (WHERE qualified) AS BIGINT) AS qualified_runners,

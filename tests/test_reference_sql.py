@@ -55,6 +55,8 @@ CASES = {
     "finish_percentiles_by_band": ref.FINISH_QUARTILES_BY_BAND,
     "standards_change_impact": ref.IMPACT_OF_NEW_LIMITS,
     "entry_cutoff_curve": ref.ATHLETES_BY_BUFFER,
+    "entry_take_up": ref.TAKE_UP_BY_BUFFER,
+    "races_to_first_qualification": ref.CHANCES_BY_RACE_NUMBER,
     "qualification_rate_by_course_month": ref.RATES_BY_MONTH,
     "athlete_improvement": ref.CHANGES_BETWEEN_RACES,
     "athlete_qualification_history": ref.ATHLETE_HISTORY,
