@@ -92,20 +92,19 @@ def report_rate_grid(cells: DataFrame, rules: Rules = DEFAULT_RULES,
     """Mean cell rate for every race x gender x age band of the domains, 0.0 where the
     combination has no sizeable cell.
 
-    The gender and band axes are a few distinct labels, gathered as sorted arrays by scalar
-    subqueries and exploded beside each race, so the grid is built without a cross join.
+    The gender and band axes are a few distinct labels, gathered as sorted arrays by one scalar
+    subquery. Each race holds its rates in a map of at most genders x bands entries, which is read
+    at every point of the axes, so the grid needs neither a cross join nor a join back.
     """
-    min_runners = rules.sizeable_cell_runners if min_runners is None else min_runners
-    sized = sizeable_cells(cells, min_runners)
-    genders = sized.agg(F.sort_array(F.collect_set("gender"))).scalar()
-    bands = sized.agg(F.sort_array(F.collect_set("age_group"))).scalar()
-    grid = (sized.select("race").distinct()
-            .select("race", F.explode(genders).alias("gender"))
-            .select("race", "gender", F.explode(bands).alias("age_group")))
-    means = mean_cell_rates(cells, rules, min_runners).alias("m")
-    same = (F.col("g.race").eqNullSafe(F.col("m.race")) & (F.col("g.gender") == F.col("m.gender"))
-            & (F.col("g.age_group") == F.col("m.age_group")))
-    return (grid.alias("g").join(means, same, "left")
-            .select("g.race", "g.gender", "g.age_group",
-                    F.coalesce(F.col("m.mean_rate"), F.lit(0.0)).alias("mean_rate"))
+    means = mean_cell_rates(cells, rules, min_runners)
+    # The always true test on the rate keeps the subquery's input equal to the grid's, so that both share its shuffle.
+    axes = means.where(F.col("mean_rate") >= 0).agg(F.struct(
+        F.sort_array(F.collect_set("gender")).alias("genders"),
+        F.sort_array(F.collect_set("age_group")).alias("bands"))).scalar()
+    point = F.struct("gender", "age_group")
+    return (means.groupBy("race").agg(F.map_from_entries(F.collect_list(F.struct(point, "mean_rate"))).alias("rates"))
+            .select("race", "rates", F.explode(axes.getField("genders")).alias("gender"))
+            .select("race", "rates", "gender", F.explode(axes.getField("bands")).alias("age_group"))
+            .select("race", "gender", "age_group",
+                    F.coalesce(F.try_element_at("rates", point), F.lit(0.0)).alias("mean_rate"))
             .orderBy("race", "gender", "age_group"))

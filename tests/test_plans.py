@@ -54,7 +54,7 @@ def test_quartiles_reuse_the_shuffle_of_cleaning(spark, small_dir, adaptive):
         spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
-@pytest.mark.parametrize("job", [jobs.result_quarantine, jobs.cleaning_step_counts])
+@pytest.mark.parametrize("job", [jobs.result_quarantine, jobs.cleaning_step_counts, jobs.report_rate_grid])
 def test_results_are_grouped_once(spark, small_dir, job):
     before = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
