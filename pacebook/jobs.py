@@ -17,6 +17,7 @@ from pacebook.operators import (
 from pacebook.plans import analytics as analytics_plan
 from pacebook.plans import curated as curated_plan
 from pacebook.plans import refresh as refresh_plan
+from pacebook.plans import repairs as repairs_plan
 from pacebook.plans.curated import curate
 from pacebook import schemas
 from pacebook.rules import DEFAULT_RULES
@@ -382,6 +383,11 @@ def build_curated(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.tables.qualified_results
 
 
+def repaired_qualified_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judged results after values written differently are repaired."""
+    return repairs_plan.judge_repaired(spark, read_raw_tables(spark, base_dir), new_run_dir(spark, "repairs"))
+
+
 def build_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write aggregates, reports and model tables from the judged results; return the cells."""
     tables = analytics_plan.build_analytics(spark, qualified_results(spark, base_dir),
