@@ -22,7 +22,7 @@ from pacebook.plans.curated import curate
 from pacebook import schemas
 from pacebook.rules import DEFAULT_RULES
 from pacebook.streaming import results as results_stream
-from pacebook.sources.tables import new_run_dir, read_raw_tables, read_source
+from pacebook.sources.tables import new_run_dir, read_raw_tables, read_source, source_path
 
 
 def _curated(spark: SparkSession, base_dir: str):
@@ -405,7 +405,8 @@ def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 # Each job streams runner_results out of the input folder with an available-now trigger,
 # into a fresh run folder, and returns the final sink table.
 
-RESULTS_FILE = "runner_results.parquet"
+def _streamed_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return results_stream.table_stream(spark, source_path(base_dir, "runner_results"))
 
 
 def _batch_fences(spark: SparkSession, base_dir: str) -> tuple[float, float]:
@@ -418,13 +419,13 @@ def _batch_fences(spark: SparkSession, base_dir: str) -> tuple[float, float]:
 def _judged_stream(spark: SparkSession, base_dir: str):
     lower, upper = _batch_fences(spark, base_dir)
     return results_stream.judged_stream(
-        results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+        _streamed_results(spark, base_dir),
         clean_races(spark, base_dir), clean_standards(spark, base_dir), lower, upper)
 
 
 def stream_ingest_results(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest_results")
-    q = results_stream.start_ingest(results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+    q = results_stream.start_ingest(_streamed_results(spark, base_dir),
                                     f"{run}/staged", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/staged").select(*results_stream.LANDED_COLUMNS)
@@ -451,7 +452,7 @@ def stream_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
     run = new_run_dir(spark, "stream_arrivals_by_day")
     q = results_stream.start_arrival_counts(
-        results_stream.landed_results(spark, base_dir, RESULTS_FILE), f"{run}/arrivals",
+        _streamed_results(spark, base_dir), f"{run}/arrivals",
         f"{run}/checkpoint")
     results_stream.await_complete_counts(q)
     closed = spark.read.parquet(f"{run}/arrivals").select("arrival_date", "race", "landed", "result_ids")
@@ -463,7 +464,7 @@ def stream_arrivals_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_late_result_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_late_result_alerts")
-    alerts = results_stream.late_alerts(results_stream.landed_results(spark, base_dir, RESULTS_FILE),
+    alerts = results_stream.late_alerts(_streamed_results(spark, base_dir),
                                         clean_races(spark, base_dir))
     q = results_stream.start_late_alerts(alerts, f"{run}/alerts", f"{run}/checkpoint")
     q.awaitTermination()

@@ -36,6 +36,13 @@ def landed_results(spark: SparkSession, landing_dir: str, file_pattern: str = "*
     return reader.parquet(landing_dir)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The results table at ``path``, a single file or a folder of files, as a stream with the raw schema."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    # Streams read folders and patterns only; as a pattern, the name stands for either form of the table.
+    return spark.readStream.schema(schemas.RAW_RESULTS).parquet(f"{folder}/{{{name}}}")
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

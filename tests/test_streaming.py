@@ -8,8 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from pacebook import jobs
 from pacebook.operators import cleaning, staging
-from pacebook.schemas import RAW_RESULTS
+from pacebook.schemas import RAW_RESULTS, RAW_SCHEMAS
 from pacebook.sources.tables import read_raw_tables
 from pacebook.streaming import results as rs
 from tests.helpers import normalised
@@ -74,3 +75,19 @@ def test_rows_later_than_the_watermark_are_reported(spark, small_dir):
         else:
             with pytest.raises(rs.LateRows):
                 rs.await_complete_counts(query)
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, small_dir):
+    """The small tables with the results as a folder of files."""
+    base = tempfile.mkdtemp(prefix="tables-")
+    for name in RAW_SCHEMAS:
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.repartition(3 if name == "runner_results" else 1).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+@pytest.mark.parametrize("job", [jobs.stream_arrivals_by_day])
+def test_streams_read_tables_of_one_or_many_files(spark, small_dir, in_parts, job):
+    whole, parts = (normalised(job(spark, folder).collect()) for folder in (small_dir, in_parts))
+    assert whole and whole == parts
