@@ -51,6 +51,8 @@ FIT_STATS_SCHEMA = StructType([
 
 CATEGORICAL = ("gender", "age_group", "race")
 MAX_ITERATIONS = 25
+#: The fit counts years from here, as rounding of large numbers would keep it from settling.
+FIRST_YEAR = 2000.0
 
 
 class NoFiniteMaximum(ValueError):
@@ -181,30 +183,50 @@ class BinomialFit:
     features: DataFrame
 
 
+def _slopes(terms: list[Term], aliased: list[bool]) -> list[Column]:
+    """Values of the non-aliased terms but the intercept; years count from ``FIRST_YEAR``."""
+    return [t.value - F.lit(FIRST_YEAR) if t.name == "year" else t.value
+            for t, a in zip(terms, aliased) if not a and t.name != "intercept"]
+
+
 def model_features(terms: list[Term], aliased: list[bool]) -> Column:
     """Vector of the non-aliased terms but the intercept, which is Spark's own."""
-    slopes = [t.value for t, a in zip(terms, aliased) if not a and t.name != "intercept"]
+    slopes = _slopes(terms, aliased)
     return array_to_vector(F.array(*slopes) if slopes else F.array().cast("array<double>"))
 
 
 def fit_binomial(design: DataFrame, terms: list[Term], aliased: list[bool]) -> BinomialFit:
-    """Fit the non-aliased terms with Spark ML; the intercept is Spark's own, which centres
-    the normal equations and keeps them well conditioned with a raw calendar year."""
+    """Fit the non-aliased terms with Spark ML; the intercept is Spark's own, and its
+    estimate is turned back to calendar years after the fit.
+
+    Cells weigh their share of all finishes. Spark starts from each cell's own rate as far as its
+    weight allows, and from large cells without a qualifier the fit would run off to infinity.
+    """
+    finishes = float(design.agg(F.sum("total_runners")).first()[0] or 1)
     data = design.select(
         "*", model_features(terms, aliased).alias("_features"),
-        (F.col("successes").cast("double") / F.col("total_runners").cast("double")).alias("_rate"))
+        (F.col("successes").cast("double") / F.col("total_runners").cast("double")).alias("_rate"),
+        (F.col("total_runners") / F.lit(finishes)).alias("_weight"))
     glr = GeneralizedLinearRegression(
         family="binomial", link="logit", fitIntercept=True, maxIter=MAX_ITERATIONS, tol=1e-6,
-        labelCol="_rate", featuresCol="_features", weightCol="total_runners",
+        labelCol="_rate", featuresCol="_features", weightCol="_weight",
         predictionCol="_fitted", linkPredictionCol="_eta")
     model = glr.fit(data)
-    summary = model.summary
-    if summary.numIterations >= MAX_ITERATIONS:
+    if model.summary.numIterations >= MAX_ITERATIONS:
         raise NotConverged(f"the fit did not converge in {MAX_ITERATIONS} iterations")
-    # Spark lists slope estimates first and the intercept last.
-    coef = [float(model.intercept)] + [float(c) for c in model.coefficients.toArray()]
-    se_all = [float(x) for x in summary.coefficientStandardErrors]
-    se = [se_all[-1]] + se_all[:-1]
+    coef = np.append(model.intercept, model.coefficients.toArray())
+    values = [F.lit(1.0), *_slopes(terms, aliased)]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), v.alias("v")) for i, v in enumerate(values)])
+    p = F.col("_fitted")
+    information = sum_of_products(
+        model.transform(data).withColumn("entries", F.filter(entries, lambda e: e["v"] != 0)),
+        len(coef), F.col("total_runners") * p * (1 - p))
+    calendar = np.eye(len(coef))
+    active = [t.name for t, a in zip(terms, aliased) if not a]
+    if "year" in active:
+        calendar[0, active.index("year")] = -FIRST_YEAR
+    se = np.sqrt(np.diag(calendar @ np.linalg.inv(information) @ calendar.T)).tolist()
+    coef = (calendar @ coef).tolist()
     estimates: list[float | None] = []
     errors: list[float | None] = []
     k = 0
@@ -216,8 +238,9 @@ def fit_binomial(design: DataFrame, terms: list[Term], aliased: list[bool]) -> B
             estimates.append(coef[k])
             errors.append(se[k])
             k += 1
-    return BinomialFit(terms, aliased, estimates, errors, float(summary.deviance),
-                       float(summary.aic), len(coef), model, data)
+    whole = model.evaluate(data.withColumn("_weight", F.col("total_runners").cast("double")))
+    return BinomialFit(terms, aliased, estimates, errors, float(whole.deviance),
+                       float(whole.aic), len(coef), model, data)
 
 
 def coefficient_rows(fit: BinomialFit) -> list[tuple]:

@@ -52,6 +52,22 @@ def test_coefficients_match_fixture(spark, model):
         assert r["aliased"] is False
 
 
+@pytest.fixture(scope="module")
+def few_and_many(spark):
+    """Models of the same rates over few and over many finishes."""
+    # Made-up cells: women of 40-44 qualify, men of that band never do.
+    rows = [(y, g, b, e, n, 0 if (g, b) == ("M", "40-44") else k) for (y, g, b, e, n, k) in FIXTURE]
+    return [modeling.fit_qualification_model(_cells(spark, [(*r[:4], r[4] * times, r[5] * times) for r in rows]))
+            for times in (1, 1_000_000)]
+
+
+def test_many_finishes_without_a_qualifier_do_not_stop_the_fit(spark, few_and_many):
+    few, many = (modeling.glm_coefficients(spark, m).collect() for m in few_and_many)
+    for a, b in zip(few, many, strict=True):
+        assert (b.term, b.estimate, b.std_error * 1000) == (
+            a.term, pytest.approx(a.estimate, rel=1e-5), pytest.approx(a.std_error, rel=1e-5))
+
+
 def test_fit_stats_match_fixture(spark, model):
     s = modeling.glm_fit_stats(spark, model).first()
     assert (s["cells"], s["trials"], s["df_model"], s["df_resid"]) == (10, 950, 4, 5)
