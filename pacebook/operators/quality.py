@@ -20,13 +20,23 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """The first 128 bits of a whole row's SHA-256. They stand for the row where the different rows of
+    one id are counted, so that names and places need not be shuffled."""
+    def part(column: str, kind: str) -> Column:
+        text = (F.unix_micros(column) if kind == "timestamp" else F.col(column)).cast("string")
+        return F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.substring(F.sha2(F.concat(*[part(*c) for c in df.dtypes]), 256), 1, 32))
+
+
 def duplicate_result_ids(raw_results: DataFrame) -> DataFrame:
     """Result ids delivered in two or more rows, with copies, distinct versions (NULLs
     equal, text compared exactly) and the first and last arrival."""
-    versions = raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy("result_id").agg(
-                F.sum("_n").cast("long").alias("copies"),
-                F.count(F.lit(1)).alias("versions"),
+    return (raw_results.select("result_id", "ingested_at", row_digest(raw_results).alias("_row"))
+            .groupBy("result_id").agg(
+                F.count(F.lit(1)).alias("copies"),
+                F.count_distinct("_row").alias("versions"),
                 F.min("ingested_at").alias("first_ingested_at"),
                 F.max("ingested_at").alias("last_ingested_at"))
             .where(F.col("copies") >= 2)
@@ -149,21 +159,15 @@ def latest_result_versions(raw_results: DataFrame) -> DataFrame:
 
     The kept row has the greatest ingested_at, then the greatest (source_file, year, race,
     gender, age, age_group, finish) as raw text (NULL lowest), then the smallest
-    athlete_id. Identical raw rows collapse first, so ``versions`` counts distinct rows.
+    athlete_id. ``versions`` counts distinct raw rows.
     """
-    distinct_raw = raw_results.groupBy(*raw_results.columns).agg(F.count(F.lit(1)).alias("_n"))
-    text = ("source_file", "year", "race", "gender", "age", "age_group", "finish")
-    rank_key = F.struct(F.col("ingested_at"), *text,
-                        (-F.col("athlete_id")).alias("neg_athlete"))
-    kept = F.struct(rank_key.alias("k"), F.col("athlete_id"),
-                    *[trim_blank(c).alias(c) for c in ("year", "race", "gender", "age",
-                                                       "age_group", "finish")])
-    latest = distinct_raw.groupBy("result_id").agg(F.max(kept).alias("v"),
-                                                   F.count(F.lit(1)).alias("versions"))
+    text = ("year", "race", "gender", "age", "age_group", "finish")
+    rank_key = F.struct("ingested_at", "source_file", *text, (-F.col("athlete_id")).alias("neg_athlete"))
+    latest = (raw_results.select("result_id", rank_key.alias("k"), row_digest(raw_results).alias("_row"))
+              .groupBy("result_id").agg(F.max("k").alias("v"), F.count_distinct("_row").alias("versions")))
     return latest.select(
-        "result_id", F.col("v.athlete_id").alias("athlete_id"),
-        *[F.col(f"v.{c}").alias(c) for c in ("year", "race", "gender", "age", "age_group", "finish")],
-        F.col("v.k.ingested_at").alias("ingested_at"), "versions")
+        "result_id", (-F.col("v.neg_athlete")).alias("athlete_id"), *[trim_blank(f"v.{c}").alias(c) for c in text],
+        "v.ingested_at", "versions")
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
