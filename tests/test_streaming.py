@@ -87,7 +87,9 @@ def in_parts(spark, small_dir):
     return base
 
 
-@pytest.mark.parametrize("job", [jobs.stream_arrivals_by_day])
+@pytest.mark.parametrize("job", [
+    jobs.stream_arrivals_by_day, jobs.stream_ingest_results,
+])
 def test_streams_read_tables_of_one_or_many_files(spark, small_dir, in_parts, job):
     whole, parts = (normalised(job(spark, folder).collect()) for folder in (small_dir, in_parts))
     assert whole and whole == parts
