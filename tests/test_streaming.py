@@ -88,7 +88,7 @@ def in_parts(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.stream_arrivals_by_day, jobs.stream_ingest_results, jobs.stream_qualifiers_by_year,
+    jobs.stream_arrivals_by_day, jobs.stream_ingest_results, jobs.stream_qualifiers_by_year, jobs.stream_late_result_alerts,
 ])
 def test_streams_read_tables_of_one_or_many_files(spark, small_dir, in_parts, job):
     whole, parts = (normalised(job(spark, folder).collect()) for folder in (small_dir, in_parts))
