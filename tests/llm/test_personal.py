@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacebook.llm.personal import masked_text, personal_spans, span_list, without_personal_data
+from pacebook.llm.queries import personal_data
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -42,6 +43,13 @@ def test_known_forms_match_a_plain_scan(spark):
     assert got == {i: _plain(t or "") for i, t in enumerate(texts)}
 
 
+def test_counts_are_of_each_kind_alone(spark, tmp_path):
+    text = "10.0.0.1 a@x.example.com 10.0.0.2 +1 (555) 555-0100, 10.0.0.3"
+    spark.createDataFrame([(1, text), (2, "a@x.example.com"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    counts = personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, counts.collect())) == [(1, 1, 3, 0, 1), (2, 1, 0, 0, 0), (3, 0, 0, 0, 0)]
+
+
 def test_masks_match_a_plain_replacement(spark):
     random.seed(8)
     rows = []
