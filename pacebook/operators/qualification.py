@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from pacebook.functions.text import lenient_date
 from pacebook.rules import DEFAULT_RULES, Rules
@@ -41,9 +42,12 @@ def limit_in_force(new_standard: Column) -> Column:
 
 def attach_standards(race_results: DataFrame, clean_standards: DataFrame,
                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Typed race date and era, plus the limits of the row's own (age_group, gender)."""
-    dated = (race_results.withColumn("race_date", lenient_date("race_date"))
-             .withColumn("new_standard", era_flag(F.col("race_date"), rules)))
+    """Typed race date and era, plus the limits of the row's own (age_group, gender).
+
+    A race date that is a date already stays as it is; text is read row by row."""
+    typed = isinstance(race_results.schema["race_date"].dataType, DateType)
+    dated = race_results if typed else race_results.withColumn("race_date", lenient_date("race_date"))
+    dated = dated.withColumn("new_standard", era_flag(F.col("race_date"), rules))
     standards = bounded_broadcast(
         clean_standards.select("age_group", "gender", "limit_2020", "limit_2026"),
         rules.broadcast_max_rows)
