@@ -15,8 +15,9 @@ _WHITE_SPACE = " \t\n\u000b\f\r"
 
 # Optional sign, then digits with an optional fraction, or a bare fraction ('.5', '.').
 LENIENT_INT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d*)$"
-# The same number with optional surrounding white space, captured as one token.
-LENIENT_INT_TOKEN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d*))\s*$"
+# The same number with optional surrounding white space, its sign and whole part captured; the end
+# takes a line separator that '$' leaves.
+LENIENT_INT_PARTS = r"^\s*([+-]?)(?:(\d+)(?:\.\d*)?|\.\d*)\s*$(?s:.*)"
 
 # Year-month-day with a four-digit year and one- or two-digit month and day, optionally
 # followed by a space or 'T' and a time; 'YYYY' and 'YYYY-MM' mean the first day.
@@ -40,12 +41,10 @@ def lenient_int(c: Column | str) -> Column:
     Anything else, and values outside the 32-bit range, give NULL.
     """
     text = _col(c)
-    token = F.regexp_extract(text, LENIENT_INT_TOKEN, 1)
-    sign = F.regexp_extract(token, r"^[+-]?", 0)
-    whole = F.regexp_extract(token, r"^[+-]?(\d*)", 1)
-    slow = F.when(token != "", F.concat(sign, F.lit("0"), whole).try_cast("int"))
-    # Plain integers, the bulk of the data, parse without any regular expression.
-    return F.coalesce(text.try_cast("int"), slow)
+    # Plain integers, the bulk of the data, parse without any regular expression. Other numbers become
+    # their sign, a zero and their whole part. One short expression keeps the code that Spark generates
+    # for a row under the 8000 bytes up to which the JVM compiles a method; beyond, it only interprets it.
+    return F.coalesce(text.try_cast("int"), F.regexp_replace(text, LENIENT_INT_PARTS, "$10$2").try_cast("int"))
 
 
 def lenient_date(c: Column | str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacebook import schemas
+from pacebook.functions.text import lenient_date
 from pacebook.operators import cleaning, qualification, staging
 from pacebook.rules import DEFAULT_RULES, Rules
 from pacebook.sources.tables import RawTables, read_table, write_table
@@ -42,7 +43,10 @@ def curate(raw: RawTables, rules: Rules = DEFAULT_RULES, approximate: bool = Fal
     clean_races = cleaning.clean_races(staged_races, rules)
     clean_standards = cleaning.clean_standards(staged_standards)
     race_results = qualification.attach_races(clean_results, clean_races, rules)
-    qualified = qualification.judge(race_results, clean_standards, rules)
+    # Dates are read once an edition instead of once a result.
+    dated_races = clean_races.withColumn("race_date", lenient_date("race_date"))
+    qualified = qualification.judge(
+        qualification.attach_races(clean_results, dated_races, rules), clean_standards, rules)
     return Curated(staged_results, staged_races, staged_standards, clean_results, clean_races,
                    clean_standards, race_results, qualified)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from pacebook import jobs
+from pacebook import jobs, schemas
+from pacebook.plans.incremental import LATEST, ResultStore
 
 
 def _plan(df) -> str:
@@ -62,3 +65,22 @@ def test_results_are_grouped_once(spark, small_dir, job):
         assert _plan(job(spark, small_dir)).count("FileScan parquet [result_id") == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_judging_landed_results_is_compiled(spark, tmp_path):
+    """The JVM interprets methods of over 8000 bytes, which makes every row many times slower."""
+    def table(schema, rows=()):
+        return spark.createDataFrame(rows, schema)
+
+    races = table(schemas.CLEAN_RACES)
+    store = ResultStore(spark, str(tmp_path), races, table(schemas.CLEAN_STANDARDS))
+    table(LATEST).write.parquet(f"{tmp_path}/landed")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        judged = store._judge(spark.read.schema(LATEST).parquet(f"{tmp_path}/landed"))
+        code = spark.sparkContext._jvm.PythonSQLUtils.explainString(judged._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
